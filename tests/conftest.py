@@ -24,6 +24,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("wardflow-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
