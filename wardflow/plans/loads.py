@@ -89,9 +89,14 @@ def load_file(
     on_conflict: str = "refuse",
     date_updated: dt.date | None = None,
     raise_on_refusal: bool = True,
+    state: StoreState | None = None,
 ) -> LoadResult:
-    """Load one feed file into the store, all or nothing."""
-    state = store.state()
+    """Load one feed file into the store, all or nothing.
+
+    ``state`` is the store's current committed state when the caller
+    already holds it (a backfill passes each load's result to the next).
+    """
+    state = state or store.state()
     t = store.tables(state, feeds)
     raw = capacity_lines(feeds, file_name) if feed == "hhs" else quality_lines(feeds, file_name, date_updated)
     lines = raw.persist(StorageLevel.MEMORY_AND_DISK)
@@ -265,10 +270,13 @@ def load_in_order(store: TableStore, feeds: TableSet) -> list[LoadResult]:
     skipped and none is applied twice.
     """
     results = []
+    state = store.state()
     for file_name, feed in waiting_files(feeds):
-        if store.state().recorded(file_name):
+        if state.recorded(file_name):
             continue
-        results.append(load_file(store, feeds, file_name, feed, raise_on_refusal=False))
+        result = load_file(store, feeds, file_name, feed, raise_on_refusal=False, state=state)
+        state = result.state
+        results.append(result)
     return results
 
 
