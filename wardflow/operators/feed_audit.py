@@ -20,8 +20,17 @@ def stored_keys(table: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def flag_stored(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Add a boolean ``stored``: whether the key exists in ``table``."""
-    return rows.join(stored_keys(table, keys), keys, "left").withColumn(
+    """Add a boolean ``stored``: whether the key exists in ``table``.
+
+    The key's date part (its last column) is first used to keep only the
+    stored rows of dates the rows mention. The distinct dates are bounded by
+    the calendar and broadcast; on a date-partitioned table the semi join
+    prunes partitions.
+    """
+    date = keys[-1]
+    dates = F.broadcast(rows.select(date).distinct())
+    relevant = table.join(dates, date, "left_semi")
+    return rows.join(stored_keys(relevant, keys), keys, "left").withColumn(
         "stored", F.coalesce(F.col("stored"), F.lit(False))
     )
 

@@ -34,20 +34,27 @@ def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
 def number_lines(df: DataFrame) -> DataFrame:
     """Add source_file and source_row (1-based, in file order).
 
-    The order inside a file is recovered from the split offset and the
-    row id assigned on the scan, both of which follow file order. The
-    ranking runs per file, so a file is ranked by one task; the row id is
-    only a tiebreak inside that ranking.
+    A file is read as byte-range splits, each by one task, and the row id
+    assigned on the scan increases in read order within a task. A line's
+    number is its position within its split plus the number of lines in the
+    file's earlier splits. Only the per-split counts (one row per split) are
+    ranked per file, so a large file is numbered by as many tasks as it has
+    splits.
     """
     tagged = (
         df.withColumn("source_file", F.col("_metadata.file_name"))
         .withColumn("_split", F.col("_metadata.file_block_start"))
         .withColumn("_rid", F.monotonically_increasing_id())
     )
-    order = Window.partitionBy("source_file").orderBy("_split", "_rid")
-    return tagged.withColumn("source_row", F.row_number().over(order).cast("long")).drop(
-        "_split", "_rid"
+    splits = tagged.groupBy("source_file", "_split").agg(
+        F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = tagged.join(splits, ["source_file", "_split"], "inner").withColumn(
+        "source_row", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("long")
+    )
+    return numbered.drop("_split", "_rid", "_first", "_n", "_offset")
 
 
 def _require(df: DataFrame, columns: list[str], path: str) -> None:
