@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from wardflow.schemas import NA_TOKENS, NOT_AVAILABLE, NOT_REPORTED
 
-# 'POINT (x y)' as written in the geocoded address column.
-_POINT = r"^\s*POINT\s*\(\s*(\S+)\s+(\S+)\s*\)\s*$"
-
-
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -61,19 +57,30 @@ def parse_measure(c: str | Column) -> Column:
     return F.when(value == F.lit(NOT_REPORTED), F.lit(None).cast("double")).otherwise(value)
 
 
-def point_coordinate(c: str | Column, index: int) -> Column:
-    """The first (index 1) or second (index 2) number of 'POINT (x y)'.
+def point_parts(c: str | Column) -> Column:
+    """The two numbers of 'POINT (x y)' as an array of text.
 
-    Null text gives null; text that is not a point fails the query.
+    Plain string slicing rather than a regular expression, since this runs
+    on every feed line. Null text gives null; text that is not a point with
+    exactly two parts fails the query, and so does a part that is not a
+    number (when cast).
     """
     c = col_(c)
+    s = F.trim(c)
+    parts = F.split(F.trim(s.substr(F.lit(8), F.length(s) - F.lit(8))), " ")
+    is_point = s.startswith("POINT (") & s.endswith(")") & (F.size(parts) == 2)
     return (
-        F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(c.rlike(_POINT), F.regexp_extract(c, _POINT, index).cast("double"))
-        .otherwise(F.raise_error(F.concat(F.lit("not a POINT: "), c)).cast("double"))
+        F.when(c.isNull(), F.lit(None).cast("array<string>"))
+        .when(is_point, parts)
+        .otherwise(F.raise_error(F.concat(F.lit("not a POINT: "), c)).cast("array<string>"))
     )
 
 
+def point_coordinate(c: str | Column, index: int) -> Column:
+    """The first (index 1) or second (index 2) number of 'POINT (x y)'."""
+    return F.get(point_parts(c), index - 1).cast("double")
+
+
 def parse_week(c: str | Column) -> Column:
     """'Y-M-D' text, zero-padded or not, to a date; anything else fails."""
     return F.to_date(col_(c), "yyyy-M-d")

@@ -17,7 +17,7 @@ from wardflow.functions.text import (
     parse_emergency,
     parse_measure,
     parse_week,
-    point_coordinate,
+    point_parts,
     release_date_from_name,
 )
 from wardflow.schemas import MEASURE_MAP
@@ -46,8 +46,10 @@ def clean_hhs(feed: DataFrame) -> DataFrame:
     ZIP and FIPS are padded codes; the point gives longitude then latitude;
     the eight measures are doubles with not-reported markers as null.
     """
-    geo = F.col("geocoded_hospital_address")
-    return feed.select(
+    # The point is matched once into a two-element array, then split into
+    # the two coordinates.
+    staged = feed.withColumn("_xy", point_parts("geocoded_hospital_address"))
+    return staged.select(
         "source_file",
         "source_row",
         "hospital_pk",
@@ -57,8 +59,8 @@ def clean_hhs(feed: DataFrame) -> DataFrame:
         "city",
         pad_code("zip").alias("zipcode"),
         normalize_fips("fips_code").alias("fips_code"),
-        point_coordinate(geo, 1).alias("longitude"),
-        point_coordinate(geo, 2).alias("latitude"),
+        F.get("_xy", 0).cast("double").alias("longitude"),
+        F.get("_xy", 1).cast("double").alias("latitude"),
         parse_week("collection_week").alias("collection_week"),
         *[parse_measure(src).alias(dst) for src, dst in MEASURE_MAP.items()],
     )
