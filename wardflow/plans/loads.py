@@ -186,6 +186,8 @@ def first_loadable_file(feeds: TableSet, feed: str) -> str:
     """The earliest-arriving file of a feed that the gate accepts on the given tables.
 
     Evaluated as one job over every file of the feed (see file_gate_violations).
+    When every file would be refused, the first waiting file of the feed is
+    returned, so loading it reports its violations.
     """
     if feed == "hhs":
         lines = C.clean_hhs(feeds.capacity_feed)
@@ -199,9 +201,13 @@ def first_loadable_file(feeds: TableSet, feed: str) -> str:
     )
     candidates = files.join(lines.select("source_file").distinct(), "source_file", "left_semi")
     ok = candidates.join(refused, "source_file", "left_anti").orderBy("arrived_at", "source_file").limit(1).collect()
-    if not ok:
-        raise LoadRefused(f"every {feed} file", [])
-    return ok[0]["source_file"]
+    if ok:
+        return ok[0]["source_file"]
+    return first_waiting_file(feeds, feed)
+
+
+def first_waiting_file(feeds: TableSet, feed: str) -> str:
+    return next(name for name, f in waiting_files(feeds) if f == feed)
 
 
 def seeded_store(spark: SparkSession, tables_dir: str) -> tuple[TableStore, TableSet]:
@@ -222,7 +228,7 @@ def load_hhs_file(spark: SparkSession, tables_dir: str, file: str | None = None)
 def retry_hhs_file(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
     """Reload a weekly file, skipping facts already stored (default: first waiting file)."""
     store, feeds = seeded_store(spark, tables_dir)
-    file = file or waiting_files(feeds.with_tables(feed_files=feeds.feed_files.filter("feed = 'hhs'")))[0][0]
+    file = file or first_waiting_file(feeds, "hhs")
     return appended_rows(store, load_file(store, feeds, file, "hhs", on_conflict="skip"))
 
 
@@ -236,7 +242,7 @@ def load_quality_file(spark: SparkSession, tables_dir: str, file: str | None = N
 def hhs_file_rejects(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
     """The reject log of one weekly load, kept even when the load is refused."""
     store, feeds = seeded_store(spark, tables_dir)
-    file = file or waiting_files(feeds.with_tables(feed_files=feeds.feed_files.filter("feed = 'hhs'")))[0][0]
+    file = file or first_waiting_file(feeds, "hhs")
     return rejects_of(store, load_file(store, feeds, file, "hhs", raise_on_refusal=False))
 
 
