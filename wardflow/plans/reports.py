@@ -148,15 +148,18 @@ def rating_to_number(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ the whole page
 
 
-def weekly_report_datasets(t: TableSet, week: dt.date | None) -> dict[str, DataFrame]:
+def weekly_report_datasets(t: TableSet, week: dt.date | None, cache_lookup: bool = True) -> dict[str, DataFrame]:
     """Every dashboard dataset for one week, sharing one latest-quality lookup.
 
-    The lookup is one row per hospital; it is cached so the datasets, when
-    evaluated one after another by the caller, compute it once. Within a
-    single plan (see ``weekly_report``) Spark also reuses its exchange.
+    The lookup is one row per hospital. With ``cache_lookup`` it is cached,
+    so datasets evaluated one after another compute it once (the caller
+    unpersists it when done); within a single plan (see ``weekly_report``)
+    Spark reuses its exchange instead.
     """
     w, h, loc = t.weekly_logs, t.hospital, t.locations
-    latest = R.latest_quality(t.hospital_quality).cache()
+    latest = R.latest_quality(t.hospital_quality)
+    if cache_lookup:
+        latest = latest.cache()
     by_quality = R.beds_fraction_by_quality(w, h, loc, latest, week)
     over_time = R.beds_used_over_time(w, h, loc, week)
     by_emergency = R.beds_by_emergency_services(w, h, loc, latest, week)
@@ -180,7 +183,7 @@ def weekly_report_datasets(t: TableSet, week: dt.date | None) -> dict[str, DataF
 def weekly_report(spark: SparkSession, tables_dir: str, week: Week = None) -> DataFrame:
     """One row per dashboard dataset with its number of rows."""
     t = open_tables(spark, tables_dir)
-    datasets = weekly_report_datasets(t, resolve_week(t.weekly_logs, week))
+    datasets = weekly_report_datasets(t, resolve_week(t.weekly_logs, week), cache_lookup=False)
     counts = [
         df.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("dataset"), "n_rows")
         for name, df in datasets.items()
