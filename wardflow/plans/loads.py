@@ -11,7 +11,6 @@ so the stored tables stay unchanged.
 from __future__ import annotations
 
 import datetime as dt
-import json
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -110,15 +109,13 @@ def load_file(
             cached.append(plan.rule_rejects)
         for df in cached:
             df.persist(StorageLevel.MEMORY_AND_DISK)
-        # One small action: the gate and the counters (a few rows).
-        summary = (
-            plan.violations.select(F.lit("v").alias("kind"), F.to_json(F.struct("check_name", "n_rows")).alias("j"))
-            .unionByName(plan.counters.select(F.lit("c").alias("kind"), F.to_json(F.struct(*L.COUNTER_COLUMNS)).alias("j")))
-            .collect()
-        )
-        violations = [json.loads(r["j"]) for r in summary if r["kind"] == "v"]
-        counter_rows = [json.loads(r["j"]) for r in summary if r["kind"] == "c"]
-        counters = counter_rows[0] if counter_rows else {c: 0 for c in L.COUNTER_COLUMNS}
+        # One small action: the gate and the counters (one row).
+        rows = plan.summary.collect()
+        row = rows[0].asDict() if rows else {}
+        counters = {c: int(row.get(c) or 0) for c in L.COUNTER_COLUMNS}
+        violations = [
+            {"check_name": name, "n_rows": int(row[col])} for col, name in plan.checks.items() if row.get(col)
+        ]
         load_id = new_load_id()
         written: dict[str, str] = {}
         if counters["locations_skipped"] + counters["facts_skipped"] > 0:
@@ -128,7 +125,7 @@ def load_file(
             if counters["locations_inserted"] > 0:
                 written["locations"] = store.write("locations", plan.added_locations, load_id)
             if counters["hospitals_inserted"] + counters["hospitals_updated"] > 0:
-                merged = L.merged_hospital_table(lines, t.hospital, plan.owned)
+                merged = L.merged_hospital_table(plan, t.hospital)
                 written["hospital"] = store.write("hospital", merged, load_id)
             fact_table = "weekly_logs" if feed == "hhs" else "hospital_quality"
             if counters["facts_inserted"] > 0:
