@@ -14,7 +14,7 @@ import pytest
 from tests.oracle import assert_same_rows
 from wardflow.plans.common import reference_sql
 
-MODULES = [importlib.import_module(f"wardflow.plans.{m}") for m in ("reports", "feeds", "stored")]
+MODULES = [importlib.import_module(f"wardflow.plans.{m}") for m in ("reports", "feeds", "stored", "loads")]
 NAMES = sorted(
     p.name[: -len(".sql")] for p in resources.files("wardflow.plans").joinpath("sql").iterdir() if p.name.endswith(".sql")
 )
