@@ -11,8 +11,9 @@ from importlib import resources
 
 import pytest
 
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 from wardflow.plans.common import reference_sql
+from wardflow.plans.loads import LoadRefused
 
 MODULES = [importlib.import_module(f"wardflow.plans.{m}") for m in ("reports", "feeds", "stored", "loads")]
 NAMES = sorted(
@@ -35,4 +36,10 @@ def test_matches_reference_sql_small(spark, sf_small, name):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql_odd(spark, odd_dir, name):
-    assert_same_rows(job(name)(spark, odd_dir), odd_dir, reference_sql(name))
+    try:
+        df = job(name)(spark, odd_dir)
+    except LoadRefused:
+        # A refused load returns no rows; its reference SQL must agree.
+        assert duckdb_rows(odd_dir, reference_sql(name))[1] == []
+        return
+    assert_same_rows(df, odd_dir, reference_sql(name))
