@@ -306,3 +306,36 @@ def load_feeds_in_order(spark: SparkSession, tables_dir: str, store_root: str |
             store = TableStore.create(spark, store_root, seed=feeds)
     load_in_order(store, feeds)
     return ledger(store)
+
+
+def load_csv(
+    store: TableStore,
+    path: str,
+    feed: str,
+    date_updated: dt.date | None = None,
+    arrived_at: dt.datetime | None = None,
+    on_conflict: str = "refuse",
+    raise_on_refusal: bool = True,
+) -> LoadResult:
+    """Load one feed file as delivered (CSV with a header) into the store.
+
+    ``feed`` is ``"hhs"`` or ``"quality"``. A quality release is dated
+    ``date_updated``, else by its file name (``Name-YYYY-MM...csv`` gives
+    the 15th of that month).
+    """
+    from wardflow.sources.csv_feeds import read_hhs_csv, read_quality_csv
+
+    spark = store.spark
+    file_name = path.rstrip("/").rsplit("/", 1)[-1]
+    arrived_at = arrived_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    feed_files = spark.createDataFrame(
+        [(file_name, feed, arrived_at, date_updated)],
+        "file_name string, feed string, arrived_at timestamp, date_arg date",
+    )
+    if feed == "hhs":
+        feeds = TableSet(spark).with_tables(capacity_feed=read_hhs_csv(spark, path), feed_files=feed_files)
+    else:
+        feeds = TableSet(spark).with_tables(quality_feed=read_quality_csv(spark, path), feed_files=feed_files)
+    return load_file(
+        store, feeds, file_name, feed, on_conflict=on_conflict, raise_on_refusal=raise_on_refusal
+    )
