@@ -54,6 +54,29 @@ def added_locations(ordered_lines: DataFrame, locations: DataFrame, order: list[
     return first.select(*by, "zipcode", F.col("f.state").alias("state"), F.col("f.city").alias("city"))
 
 
+def batch_locations(lines: DataFrame, locations: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Per batch, the ZIPs a load adds and the new combinations it skips.
+
+    Gives what ``added_locations`` (ordered by ``source_row``) and
+    ``incomplete_locations`` give, from one aggregation of the lines to
+    distinct (batch, ZIP, state, city) with their first line. Completeness is
+    an output of that aggregation, so both results read the same shuffle
+    rather than each scanning the lines.
+    """
+    combos = lines.groupBy(*by, *LOCATION_COLUMNS).agg(
+        F.min("source_row").alias("source_row"), F.max(_complete(LOCATION_COLUMNS)).alias("_complete")
+    )
+    fresh = combos.join(locations.select("zipcode"), "zipcode", "left_anti")
+    rejects = fresh.filter(~F.col("_complete")).select(*by, "source_row", *LOCATION_COLUMNS)
+    first = (
+        fresh.filter(F.col("_complete"))
+        .groupBy(*by, "zipcode")
+        .agg(F.min(F.struct("source_row", "state", "city")).alias("f"))
+    )
+    added = first.select(*by, "zipcode", F.col("f.state").alias("state"), F.col("f.city").alias("city"))
+    return added, rejects
+
+
 def merge_locations(ordered_lines: DataFrame, locations: DataFrame, order: list[str]) -> DataFrame:
     """Stored locations unchanged plus the added ZIPs; ``added`` marks new rows."""
     added = added_locations(ordered_lines, locations, order)
