@@ -107,3 +107,19 @@ def test_gate_matches_loading_each_file_alone(spark, sf_small):
         result = loads.load_file(store, feeds_, file_name, "hhs", raise_on_refusal=False)
         assert {(v["check_name"], v["n_rows"]) for v in result.violations} == gate.get(file_name, set())
         assert (result.status == "refused") == bool(gate.get(file_name))
+
+
+def test_batch_locations_equal_the_separate_location_jobs(spark, odd_dir):
+    # The odd tables have new ZIPs and incomplete locations in several files.
+    from wardflow.operators import clean as C
+
+    t = TableSet.at(spark, odd_dir)
+    lines = C.clean_hhs(t.capacity_feed)
+    by = ["source_file"]
+    added, rejects = M.batch_locations(lines, t.locations, by)
+    want_added = M.added_locations(lines, t.locations, ["source_row"], by)
+    want_rejects = M.incomplete_locations(lines, t.locations, by)
+    assert want_added.count() > 0 and want_rejects.count() > 0
+    for got, want in ((added, want_added), (rejects, want_rejects)):
+        got = got.select(*want.columns)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
