@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import byte_bpe, language_id, token_counts
+from wardflow.llm import byte_bpe, language_id, near_duplicates, token_counts
 from wardflow.llm.common import open_table
 
 
@@ -55,3 +55,8 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs are at least 80 per cent alike."""
+    return near_duplicates.near_duplicate_groups(open_table(spark, tables_dir, "documents"), words=2, percent=80)
