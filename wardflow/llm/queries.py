@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import byte_bpe, language_id, near_duplicates, token_counts
+from wardflow.llm import byte_bpe, language_id, main_text, mixing, near_duplicates, secrets, surrogates, token_counts, vector_links
 from wardflow.llm.common import open_table
 
 
@@ -60,3 +60,54 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of word pairs are at least 80 per cent alike."""
     return near_duplicates.near_duplicate_groups(open_table(spark, tables_dir, "documents"), words=2, percent=80)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links to others with a cosine of at least 0.9, and its group."""
+    return vector_links.vector_links(open_table(spark, tables_dir, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the plain finds, all spans."""
+    found = secrets.find_secrets(open_table(spark, tables_dir, "documents"))
+    count = {f"n_{kind}": F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long") for kind in ("assign", "access", "hex")}
+    return found.select(
+        "doc_id",
+        *[column.alias(name) for name, column in count.items()],
+        F.sha2(secrets.described(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        secrets.described(F.sort_array(F.concat("base", "extra"))).alias("spans"),
+        "n_live",
+        "n_copied",
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    return surrogates.pseudonymise(open_table(spark, tables_dir, "documents"), key)
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = open_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    found = main_text.main_text(pages, result="text")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+# Shares of the tokens that each kind of text should have in the mixture.
+TARGET_SHARES = {"good": 0.86, "poor": 0.09, "toxic": 0.05}
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of the labelled documents with their domain: good, poor or toxic."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    kinds = labels.select("doc_id", domain.alias("domain")).dropna()
+    return docs.select("doc_id", "text").join(kinds, "doc_id").select("text", "domain")
+
+
+def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's domain memberships and its rate in the target mixture."""
+    docs = open_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = mixing.learn_domains(labelled_documents(docs, open_table(spark, tables_dir, "labels")))
+    mixed = mixing.with_rates(docs, model, TARGET_SHARES)
+    parts = [F.col("mix.parts")[i].alias(f"p_{d}") for i, d in enumerate(model.domains)]
+    return mixed.select("doc_id", "mix.words", *parts, "mix.rate", "mix.copies")
