@@ -12,7 +12,7 @@ space, and A-Z count as a-z.
    stops as soon as no slot can improve.
 3. Classes that agree in a whole band of slots are candidates. Each is first
    compared with one class of its buckets; what stays apart after that is
-   compared pair by pair, so large groups of copies cost a star, not a square.
+   compared inside the buckets, where only links that join groups come out.
 4. Candidates are confirmed on their full sets, and links are joined into
    components.
 """
@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -54,7 +55,7 @@ class Shingler:
         letters[ord("A") : ord("Z") + 1] += np.uint64(32)
         self.letters = _mix(letters + np.uint64(1))
         self.space = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-        self.powers, self.inverses = self._powers(_SEGMENT)
+        self.powers, self.inverses = self._powers(1 << 14)
 
     @staticmethod
     def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +80,7 @@ class Shingler:
 
     def _segment(self, data: np.ndarray) -> np.ndarray:
         if len(data) >= len(self.powers):
-            self.powers, self.inverses = self._powers(len(data))
+            self.powers, self.inverses = self._powers(2 * len(data))
         inside = np.concatenate([[False], ~self.space[data], [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
@@ -208,16 +209,13 @@ def near_duplicate_groups(
     star = shared.groupBy("rep").agg(F.min("hub").alias("hub")).where("hub < rep")
     links = settle(_confirm(star, rows, words, percent), "confirmed")
     merged = settle(connected_components(links, "rep", "hub"), "components")
-    # Bucket mates that are still apart: every such pair is looked at.
+    # Bucket mates that are still apart are compared with each other.
     placed = shared.join(merged.withColumnRenamed("id", "rep"), "rep", "left").select(
         "key", "rep", F.coalesce("component", "rep").alias("component")
     )
-    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    apart = placed.join(split.select("key"), "key", "left_semi")
-    other = apart.select("key", F.col("rep").alias("hub"), F.col("component").alias("theirs"))
-    pairs = apart.join(other, "key").where("hub < rep and component != theirs").select("rep", "hub").distinct()
-    pairs = pairs.join(star, ["rep", "hub"], "left_anti")
-    more = _confirm(pairs, rows, words, percent)
+    split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("size"))
+    apart = placed.join(split.where("a != b").select("key", "size"), "key")
+    more = _join_buckets(settle(apart, "apart"), rows, words, percent)
     groups = settle(connected_components(links.unionByName(more), "rep", "hub"), "components")
     found = classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
         *same, F.coalesce("component", "rep").alias("component_id"), "copies", "rep"
@@ -234,6 +232,73 @@ def near_duplicate_groups(
     )
 
 
+def _join_buckets(apart: DataFrame, rows: DataFrame, words: int, percent: int, block: int = 2_000) -> DataFrame:
+    """Links ``rep, hub`` between different components within each bucket.
+
+    A bucket of more than ``block`` members is compared block by block, so no
+    task holds more than two blocks. Only links that join components come out:
+    a bucket's output is no longer than the bucket.
+    """
+    texts = rows.join(apart.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").where(F.col("text").isNotNull())
+    texts = texts.groupBy(F.col("id").alias("rep")).agg(F.min("text").alias("text"))
+    parts = F.ceil(F.col("size") / block).cast("int")
+    own = F.pmod(F.xxhash64("rep"), parts).cast("int")
+    seats = apart.select("key", "rep", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    seats = seats.select("key", "rep", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_join_members(group, Shingler(words), percent), columns=["rep", "hub"])
+
+    return settle(seats.join(texts, "rep").groupBy("key", "low", "high").applyInPandas(compare, "rep long, hub long"), "joined")
+
+
+def _join_members(group: pd.DataFrame, shingler: Shingler, percent: int) -> list[tuple[int, int]]:
+    """Links that join components among the members of one bucket.
+
+    Signatures rule out pairs that are certainly too far apart (by more than
+    four standard errors); all others are compared on their full sets, unless
+    links found before have joined them. A pair that shares several buckets is
+    compared in the first.
+    """
+    ids, key = group["rep"].to_numpy(), group["key"].iloc[0]
+    sets = [shingler.shingles(t.encode()) for t in group["text"]]
+    sizes = np.array([len(s) for s in sets])
+    signatures = np.concatenate(
+        [
+            super_minhash(np.concatenate(sets[i : i + 64]), np.repeat(np.arange(len(sets[i : i + 64])), sizes[i : i + 64]), len(sets[i : i + 64]))
+            for i in range(0, len(sets), 64)
+        ]
+    )
+    keys = _band_keys(signatures).view(np.int64)
+    signatures = signatures.astype(np.uint16)
+    band = int(np.flatnonzero(keys[0] == key)[0])
+    share = percent / 100
+    least = SLOTS * (share - 4 * np.sqrt(share * (1 - share) / SLOTS))
+    _, start = np.unique(group["component"].to_numpy(), return_inverse=True)
+    above = list(range(start.max() + 1))
+
+    def root(x: int) -> int:
+        while above[x] != x:
+            above[x] = above[above[x]]
+            x = above[x]
+        return x
+
+    out = []
+    for i in range(len(ids) - 1):
+        agree = (signatures[i + 1 :] == signatures[i]).sum(axis=1) >= least
+        near = np.flatnonzero(agree & (start[i + 1 :] != start[i])) + i + 1
+        near = near[~(keys[near, :band] == keys[i, :band]).any(axis=1)]
+        for j in near:
+            a, b = root(start[i]), root(start[j])
+            if a == b:
+                continue
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                above[a] = b
+                out.append((int(ids[i]), int(ids[j])))
+    return out
+
+
 def _confirm(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``rep, hub`` whose full sets are alike enough."""
     pairs = settle(pairs, "pairs")
