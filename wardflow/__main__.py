@@ -69,7 +69,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in datasets:
         print(f"unknown dataset {args.name}; one of {sorted(datasets)}", file=sys.stderr)
         return 2
-    datasets[args.name].show(1000, truncate=False)
+    print(*datasets[args.name].columns, sep="\t")
+    for row in datasets[args.name].toLocalIterator():
+        print(*row, sep="\t")
     return 0
 
 

@@ -47,12 +47,16 @@ def parse_measure(c: str | Column) -> Column:
     """Decimal text to double; not-reported markers become null.
 
     Null, empty text, the not-available tokens and any value equal to
-    -999999 are null. Other text that is not a number fails the query
-    (ANSI cast).
+    -999999 are null. Other text that is not a number fails the query, and so
+    do infinity, NaN and numbers with a type suffix (``12d``), which a plain
+    cast would let pass.
     """
     c = col_(c)
-    value = F.when(c.isNull() | c.isin(*NA_TOKENS), F.lit(None).cast("double")).otherwise(
-        c.cast("double")
+    junk = F.raise_error(F.concat(F.lit("not a number: "), c)).cast("double")
+    value = (
+        F.when(c.isNull() | c.isin(*NA_TOKENS), F.lit(None).cast("double"))
+        .when(c.rlike(r"[A-Za-z]\s*$"), junk)
+        .otherwise(c.cast("double"))
     )
     return F.when(value == F.lit(NOT_REPORTED), F.lit(None).cast("double")).otherwise(value)
 
@@ -111,8 +115,14 @@ def release_date_from_name(file_name: str | Column) -> Column:
 
 
 def number_text(c: str | Column) -> Column:
-    """A double as text with at least one decimal (6.0, 13.5); null is None."""
-    return F.coalesce(col_(c).cast("string"), F.lit("None"))
+    """A double as text with at least one decimal (6.0, 13.5); null is None.
+
+    Very large and very small values are written out, without an exponent.
+    """
+    c = col_(c)
+    long_form = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    exponent = (F.abs(c) >= 1e7) | ((F.abs(c) < 1e-3) & (c != 0))
+    return F.coalesce(F.when(exponent, long_form).otherwise(c.cast("string")), F.lit("None"))
 
 
 def text_or_none(c: str | Column) -> Column:

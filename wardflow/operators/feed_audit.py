@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.operators.stored_dates import on_dates_of
 from wardflow.functions.text import strip_ws
 from wardflow.schemas import HHS_FEED_COLUMNS, MEASURES
 
@@ -23,13 +24,9 @@ def flag_stored(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame
     """Add a boolean ``stored``: whether the key exists in ``table``.
 
     The key's date part (its last column) is first used to keep only the
-    stored rows of dates the rows mention. The distinct dates are bounded by
-    the calendar and broadcast; on a date-partitioned table the semi join
-    prunes partitions.
+    stored rows of dates the rows mention, which prunes partitions.
     """
-    date = keys[-1]
-    dates = F.broadcast(rows.select(date).distinct())
-    relevant = table.join(dates, date, "left_semi")
+    relevant = on_dates_of(table, rows, keys[-1])
     return rows.join(stored_keys(relevant, keys), keys, "left").withColumn(
         "stored", F.coalesce(F.col("stored"), F.lit(False))
     )

@@ -302,7 +302,7 @@ def load_feeds_in_order(spark: SparkSession, tables_dir: str, store_root: str |
         store = TableStore(spark, store_root)
         try:
             store.state()
-        except Exception:
+        except FileNotFoundError:
             store = TableStore.create(spark, store_root, seed=feeds)
     load_in_order(store, feeds)
     return ledger(store)
