@@ -3,6 +3,9 @@ batches and tables written to the shared folder."""
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.session import configure, fresh_folder
@@ -11,6 +14,10 @@ from wardflow.session import configure, fresh_folder
 # so a batch of very long texts fits a small worker as well as short ones do.
 BATCH_BYTES = 4 << 20
 
+# Functions of this subpackage travel to the executors with their code, so the
+# executors need no installation of the library.
+cloudpickle.register_pickle_by_value(sys.modules["wardflow.llm"])
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Session settings the corpus operators rely on."""
