@@ -84,7 +84,7 @@ def _meetings(p: Projections, table: int, group: pd.DataFrame, block: int = 512)
     at, left = places[:, table], group["left"].to_numpy()
     right = group["right"].to_numpy()
     ends = np.searchsorted(at, at + np.float32(p.half_width), "right")
-    pairs = []
+    pairs = [np.zeros((2, 0), np.int64)]
     for start in range(0, len(ids), block):
         stop = min(start + block, len(ids))
         i, j = np.nonzero(np.arange(start, ends[stop - 1])[None, :] < ends[start:stop, None])
