@@ -11,17 +11,18 @@ so the stored tables stay unchanged.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import clean as C
 from wardflow.operators import load as L
 from wardflow.schemas import QUALITY_OUTPUT_COLUMNS, REJECTS_SCHEMA, WEEKLY_OUTPUT_COLUMNS
 from wardflow.session import configure, fresh_folder
-from wardflow.sources.store import StoreState, TableStore, new_load_id
+from wardflow.sources.store import COLUMNS, StoreState, TableStore, new_load_id
 from wardflow.sources.tables import TableSet
 
 
@@ -45,9 +46,9 @@ class LoadResult:
     state: StoreState | None = None
 
 
-def capacity_lines(feeds: TableSet, file_name: str) -> DataFrame:
-    """Cleaned lines of one weekly file (the filter reaches the Parquet scan)."""
-    return C.clean_hhs(feeds.capacity_feed.filter(F.col("source_file") == file_name))
+def capacity_lines(feeds: TableSet, *file_names: str) -> DataFrame:
+    """Cleaned lines of weekly files (the filter reaches the Parquet scan)."""
+    return C.clean_hhs(feeds.capacity_feed.filter(F.col("source_file").isin(*file_names)))
 
 
 def release_date(feeds: TableSet, file_name: str) -> dt.date:
@@ -80,75 +81,119 @@ def _rejects_rows(plan: L.LoadPlan, locations: DataFrame, load_id: str) -> DataF
     )
 
 
-def load_file(
+def _turn(file_names: list[str]) -> Column:
+    """A line's file as its position in ``file_names``."""
+    return (F.array_position(F.array(*[F.lit(n) for n in file_names]), F.col("source_file")) - 1).cast("int")
+
+
+def _before_shared_zip(lines: DataFrame, locations: DataFrame, file_names: list[str]) -> list[str]:
+    """The files up to the first one that shares a new ZIP with an earlier one."""
+    fresh = lines.where("zipcode is not null").select("zipcode", _turn(file_names).alias("turn"))
+    fresh = fresh.join(locations.select("zipcode"), "zipcode", "left_anti")
+    turns = fresh.groupBy("zipcode").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+    end = turns.where(F.size("turns") > 1).agg(F.min(F.col("turns")[1])).first()[0]
+    return file_names[:end]
+
+
+def load_files(
     store: TableStore,
     feeds: TableSet,
-    file_name: str,
+    file_names: list[str],
     feed: str,
     on_conflict: str = "refuse",
     date_updated: dt.date | None = None,
-    raise_on_refusal: bool = True,
     state: StoreState | None = None,
-) -> LoadResult:
-    """Load one feed file into the store, all or nothing.
+) -> list[LoadResult]:
+    """Load one file, or several weekly files that share no hospital-week.
 
-    ``state`` is the store's current committed state when the caller
-    already holds it (a backfill passes each load's result to the next).
+    Each file is loaded or refused as if they were loaded one after another,
+    and all outcomes are committed together. Files from the first one on that
+    shares a new ZIP with an earlier one are left for the next call, since they
+    depend on that file's outcome: one result comes back per file dealt with.
     """
     state = state or store.state()
     t = store.tables(state, feeds)
-    raw = capacity_lines(feeds, file_name) if feed == "hhs" else quality_lines(feeds, file_name, date_updated)
+    raw = capacity_lines(feeds, *file_names) if feed == "hhs" else quality_lines(feeds, *file_names, date_updated)
     lines = raw.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [lines]
     try:
-        plan = plan_file(t, lines, feed, on_conflict)
+        if len(file_names) > 1:
+            file_names = _before_shared_zip(lines, t.locations, file_names)
+        plan = plan_file(t, lines.where(F.col("source_file").isin(file_names)), feed, on_conflict)
         # The per-file intermediates feed several checks, counters and
         # writes; caching them (one row per hospital, new ZIP or fact of the
         # file) keeps each from being recomputed.
-        cached = [plan.hospitals, plan.added_locations, plan.location_rejects, plan.facts]
-        if plan.rule_rejects is not None:
-            cached.append(plan.rule_rejects)
-        for df in cached:
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        # One small action: the gate and the counters (one row).
-        rows = plan.summary.collect()
-        row = rows[0].asDict() if rows else {}
-        counters = {c: int(row.get(c) or 0) for c in L.COUNTER_COLUMNS}
-        violations = [
-            {"check_name": name, "n_rows": int(row[col])} for col, name in plan.checks.items() if row.get(col)
-        ]
-        load_id = new_load_id()
-        written: dict[str, str] = {}
-        if counters["locations_skipped"] + counters["facts_skipped"] > 0:
-            written["rejects"] = store.write("rejects", _rejects_rows(plan, t.locations, load_id), load_id)
-        status = "refused" if violations else "loaded"
-        if not violations:
-            if counters["locations_inserted"] > 0:
-                written["locations"] = store.write("locations", plan.added_locations, load_id)
-            if counters["hospitals_inserted"] + counters["hospitals_updated"] > 0:
-                merged = L.merged_hospital_table(plan, t.hospital)
-                written["hospital"] = store.write("hospital", merged, load_id)
-            fact_table = "weekly_logs" if feed == "hhs" else "hospital_quality"
-            if counters["facts_inserted"] > 0:
-                written[fact_table] = store.write(fact_table, plan.facts, load_id)
-        entry = {
-            "file_name": file_name,
-            "feed": feed,
-            "status": status,
-            "facts_inserted": counters["facts_inserted"] if status == "loaded" else 0,
-            "load_id": load_id,
-            "counters": counters,
-            "violations": violations,
+        parts = [plan.hospitals, plan.added_locations, plan.location_rejects, plan.facts, plan.rule_rejects]
+        cached += [df.persist(StorageLevel.MEMORY_AND_DISK) for df in parts if df is not None]
+        # One small action: the gate and the counters (one row per file).
+        rows = {r["source_file"]: r.asDict() for r in plan.summary.collect()}
+        counters = {f: {c: int(rows.get(f, {}).get(c) or 0) for c in L.COUNTER_COLUMNS} for f in file_names}
+        violations = {
+            f: [{"check_name": name, "n_rows": int(rows[f][c])} for c, name in plan.checks.items() if rows[f][c]]
+            if f in rows
+            else []
+            for f in file_names
         }
+        loaded = [f for f in file_names if not violations[f]]
+        turn, is_loaded = _turn(file_names), F.col("source_file").isin(loaded)
+        if len(file_names) > 1:
+            for r in L.hospital_changes_in_turn(plan, turn, is_loaded).collect():
+                counters[r["source_file"]].update({c: r[c] for c in ("hospitals_inserted", "hospitals_updated")})
+
+        def total(files: list[str], *names: str) -> int:
+            return sum(counters[f][c] for f in files for c in names)
+
+        load_id = new_load_id()
+        fact_table = "weekly_logs" if feed == "hhs" else "hospital_quality"
+        new: dict[str, DataFrame] = {}
+        if total(file_names, "locations_skipped", "facts_skipped"):
+            new["rejects"] = _rejects_rows(plan, t.locations, load_id)
+        if total(loaded, "locations_inserted"):
+            new["locations"] = plan.added_locations.where(is_loaded)
+        if total(loaded, "hospitals_inserted", "hospitals_updated"):
+            new["hospital"] = L.merged_hospital_table(plan.hospitals.where(is_loaded), t.hospital, turn)
+        if total(loaded, "facts_inserted"):
+            new[fact_table] = plan.facts.where(is_loaded)
+        # The tables are independent of each other, so their jobs run side by side.
+        with ThreadPoolExecutor(len(COLUMNS)) as pool:
+            written = dict(zip(new, pool.map(lambda table: store.write(table, new[table], load_id), new)))
+        entries = [
+            {
+                "file_name": f,
+                "feed": feed,
+                "status": "loaded" if f in loaded else "refused",
+                "facts_inserted": counters[f]["facts_inserted"] if f in loaded else 0,
+                "load_id": load_id,
+                "counters": counters[f],
+                "violations": violations[f],
+            }
+            for f in file_names
+        ]
         new_state = store.commit(
-            StoreState(state.version, TableStore.with_paths(state, written), state.ledger + [entry])
+            StoreState(state.version, TableStore.with_paths(state, written), state.ledger + entries)
         )
     finally:
-        lines.unpersist()
-        for df in locals().get("cached", []):
+        for df in cached:
             df.unpersist()
-    result = LoadResult(file_name, feed, status, load_id, counters, violations, written, new_state)
-    if violations and raise_on_refusal:
-        raise LoadRefused(file_name, violations)
+    return [
+        LoadResult(e["file_name"], feed, e["status"], load_id, e["counters"], e["violations"], written, new_state)
+        for e in entries
+    ]
+
+
+def load_file(
+    store: TableStore,
+    feeds: TableSet,
+    file_name: str,
+    feed: str,
+    on_conflict: str = "refuse",
+    date_updated: dt.date | None = None,
+    raise_on_refusal: bool = True,
+) -> LoadResult:
+    """Load one feed file into the store, all or nothing."""
+    result = load_files(store, feeds, [file_name], feed, on_conflict, date_updated)[0]
+    if result.violations and raise_on_refusal:
+        raise LoadRefused(file_name, result.violations)
     return result
 
 
@@ -265,24 +310,66 @@ def file_gate_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 LEDGER_SCHEMA = "file_name string, feed string, status string, facts_inserted bigint"
 
 
-def load_in_order(store: TableStore, feeds: TableSet) -> list[LoadResult]:
-    """Load every waiting file not yet in the ledger, in arrival order.
+# Weekly files planned and committed together at most.
+GROUP_FILES = 64
+
+
+def last_file_in_common(feeds: TableSet, file_names: list[str]) -> dict[int, int]:
+    """Per weekly file, the last earlier one with a hospital-week in common.
 
-    Each file is committed (loaded or refused) before the next starts, so a
-    run that stops can be started again: files already in the ledger are
-    skipped and none is applied twice.
+    Files are given and returned as positions in ``file_names``; files that
+    share nothing with an earlier one are absent.
+    """
+    order = feeds.spark.createDataFrame(list(enumerate(file_names)), "turn int, source_file string")
+    keys = C.clean_hhs(feeds.capacity_feed).select("source_file", "hospital_pk", "collection_week").dropna()
+    turns = keys.join(order, "source_file").groupBy("hospital_pk", "collection_week").agg(
+        F.sort_array(F.collect_set("turn")).alias("turns")
+    )
+    later = F.transform(
+        F.slice("turns", F.lit(2), F.size("turns")), lambda t, i: F.struct(t.alias("turn"), F.get("turns", i).alias("earlier"))
+    )
+    pairs = turns.where(F.size("turns") > 1).select(F.inline(later))
+    return {r["turn"]: r["earlier"] for r in pairs.groupBy("turn").agg(F.max("earlier").alias("earlier")).collect()}
+
+
+def load_in_order(store: TableStore, feeds: TableSet, files: list[tuple[str, str]] | None = None) -> list[LoadResult]:
+    """Load the files not yet in the ledger, in the given order.
+
+    ``files`` holds (file_name, feed) pairs; without it, every waiting file is
+    loaded in arrival order. Neighbouring weekly files that do not depend on
+    each other are loaded and committed together, with the outcome of loading
+    them one by one. A run that stops can be started again: files already in
+    the ledger are skipped and none is applied twice.
     """
-    results = []
     state = store.state()
-    for file_name, feed in waiting_files(feeds):
-        if state.recorded(file_name):
-            continue
-        result = load_file(store, feeds, file_name, feed, raise_on_refusal=False, state=state)
-        state = result.state
-        results.append(result)
+    pending: dict[str, str] = {}
+    for name, feed in waiting_files(feeds) if files is None else files:
+        if not state.recorded(name):
+            pending.setdefault(name, feed)
+    files = list(pending.items())
+    weekly = len(files) > 1 and any(feed == "hhs" for _, feed in files)
+    earlier = last_file_in_common(feeds, [name for name, _ in files]) if weekly else {}
+    results: list[LoadResult] = []
+    while len(results) < len(files):
+        start, feed = len(results), files[len(results)][1]
+        end = start + 1
+        while (
+            feed == "hhs" and end < min(len(files), start + GROUP_FILES) and files[end][1] == feed and earlier.get(end, -1) < start
+        ):
+            end += 1
+        results += load_files(store, feeds, [name for name, _ in files[start:end]], feed, state=state)
+        state = results[-1].state
     return results
 
 
+def rejects(store: TableStore) -> DataFrame:
+    """Every file's rejects, as its newest load left them."""
+    state = store.state()
+    newest = list({e["file_name"]: e["load_id"] for e in state.ledger}.items())
+    loads = store.spark.createDataFrame(newest, "source_file string, load_id string")
+    return store.read(state, "rejects").join(loads, ["source_file", "load_id"], "left_semi")
+
+
 def ledger(store: TableStore) -> DataFrame:
     rows = [(e["file_name"], e["feed"], e["status"], int(e["facts_inserted"])) for e in store.state().ledger]
     return store.spark.createDataFrame(rows, LEDGER_SCHEMA)
