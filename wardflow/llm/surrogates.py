@@ -8,13 +8,15 @@ the surrogate, so an entity gets the same one wherever it stands in the corpus
 * Card and phone numbers keep their length, separators and leading ``+`` and
   country digit; the other digits go through a keyed permutation of all numbers
   of that length, so two numbers never get the same surrogate.
-* IPv4 addresses are permuted likewise among all addresses.
+* IPv4 addresses are permuted likewise among all addresses; leading zeros in
+  their parts make no difference.
 * E-mail addresses get a made-up user and a domain under ``example``.
 * Names keep gender (by their title), script and number of words.
 
-Surrogates that are not permutations are checked over the whole corpus: should
-two entities meet in one surrogate, the corpus is done with the next variant of
-the key, until all are distinct.
+E-mail addresses and the words of names are no permutations, but draw from some
+2^60 surrogates each, so even among hundreds of millions of them two hardly ever
+meet. The whole corpus is checked for it all the same, and done with the next
+variant of the key should it happen.
 
 Everything is built from Spark's own functions. Null texts stay null, and text
 outside the entities is untouched.
@@ -40,9 +42,11 @@ TITLES = {
     ("cyrillic", "m"): ["Господин"],
     ("cyrillic", "f"): ["Госпожа"],
 }
-SYLLABLES = {
-    "latin": ["ba", "de", "fi", "go", "ha", "je", "ki", "lo", "mu", "na", "pe", "ri", "so", "tu", "va", "we"],
-    "cyrillic": ["ба", "де", "фи", "го", "ха", "же", "ки", "ло", "му", "на", "пе", "ри", "со", "ту", "ва", "зе"],
+SYLLABLES = ["ba", "de", "fi", "go", "ha", "je", "ki", "lo", "mu", "na", "pe", "ri", "so", "tu", "va", "we"]
+# First, middle and last letters of the syllables of names: 1,024 syllables.
+LETTERS = {
+    "latin": ("bdfghjklmnprstvw", "aeio", "bcdfgklmnprstvxz"),
+    "cyrillic": ("бвгджзклмнпрстфх", "аеио", "бвгдзклмнпрстфцш"),
 }
 ENDINGS = {("latin", "m"): "n", ("latin", "f"): "a", ("cyrillic", "m"): "н", ("cyrillic", "f"): "а"}
 WORD = {"latin": r"\p{Lu}[\p{IsLatin}'’-]+", "cyrillic": r"\p{Lu}[\p{IsCyrillic}-]+"}
@@ -109,16 +113,28 @@ def _address(entity: Column, key: str) -> Column:
     return F.concat_ws(".", *[F.pmod(F.shiftright(moved, s), F.lit(256)).cast("string") for s in (24, 16, 8, 0)])
 
 
-def _word(draw: Column, script: str, syllables: int) -> Column:
-    table = F.array(*[F.lit(x) for x in SYLLABLES[script]])
+def _word(draw: Column, syllables: int) -> Column:
+    table = F.array(*[F.lit(x) for x in SYLLABLES])
     return F.concat(*[F.get(table, F.pmod(F.shiftright(draw, 4 * i), F.lit(16)).cast("int")) for i in range(syllables)])
 
 
+def _name_word(draw: Column, script: str) -> Column:
+    """Six syllables of ten bits each: all of a draw's 60 bits, so two words
+    meet only where their draws do."""
+    letters, at = [], 0
+    for _ in range(6):
+        for table in LETTERS[script]:
+            place = F.pmod(F.shiftright(draw, at), F.lit(len(table))).cast("int") + 1
+            letters.append(F.substring(F.lit(table), place, F.lit(1)))
+            at += len(table).bit_length() - 1
+    return F.concat(*letters)
+
+
 def _email(entity: Column, key: str) -> Column:
     draw = _draw(key, F.lit("email"), F.lower(entity))
     more = _draw(key, F.lit("domain"), F.lower(entity))
     number = F.pmod(F.shiftright(draw, 32), F.lit(100_000)).cast("string")
-    made = F.concat(_word(draw, "latin", 7), F.lit("."), number, F.lit("@"), _word(more, "latin", 4), F.lit(".example"))
+    made = F.concat(_word(draw, 7), F.lit("."), number, F.lit("@"), _word(more, 4), F.lit(".example"))
     return F.when(entity == F.upper(entity), F.upper(made)).otherwise(made)
 
 
@@ -126,7 +142,7 @@ def _name(entity: Column, key: str, script: str, gender: str) -> Column:
     words = F.split(entity, " ")
     fresh = F.transform(
         F.slice(words, 2, F.size(words)),
-        lambda w: F.concat(F.initcap(_word(_draw(key, F.lit(gender), F.lower(w)), script, 6)), F.lit(ENDINGS[script, gender])),
+        lambda w: F.concat(F.initcap(_name_word(_draw(key, F.lit(gender), F.lower(w)), script)), F.lit(ENDINGS[script, gender])),
     )
     return F.concat_ws(" ", F.get(words, F.lit(0)), F.array_join(fresh, " "))
 
@@ -155,11 +171,16 @@ def distinct_key(docs: DataFrame, key: str, text: str = "text") -> str:
     """``key``, or its first variant under which no two entities of the corpus
     get the same surrogate.
 
-    Entities that differ only in letter case count as one. Digits are compared
-    without separators.
+    Only e-mail addresses and single words of names can meet; words are taken
+    with their title. Letter case makes no difference.
     """
     rows = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(HINT))
-    found = settle(rows.select(F.explode(entities(F.col("text"))).alias("entity")).distinct(), "entities")
+    drawn = F.filter(entities(F.col("text")), lambda e: e.contains("@") | e.rlike(rf"^[{INITIALS}]"))
+    found = rows.select(F.explode(drawn).alias("entity")).distinct()
+    words = F.split("entity", " ")
+    titled = F.transform(F.slice(words, 2, F.size(words)), lambda w: F.concat_ws(" ", F.get(words, F.lit(0)), w))
+    single = F.when(F.col("entity").contains("@"), F.array("entity")).otherwise(titled)
+    found = settle(found.select(F.explode(single).alias("entity")).distinct(), "entities")
     variant = 0
     while True:
         trial = f"{key}/{variant}"
