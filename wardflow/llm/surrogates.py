@@ -11,7 +11,10 @@ the surrogate, so an entity gets the same one wherever it stands in the corpus
 * IPv4 addresses are permuted likewise among all addresses; leading zeros in
   their parts make no difference.
 * E-mail addresses get a made-up user and a domain under ``example``.
-* Names keep gender (by their title), script and number of words.
+* Names keep gender (by their title), script and number of words. A name found
+  by its title is replaced wherever else its text mentions it, whole or by one
+  of its words. A further word of a name that the text also writes in lower
+  case ("Mr Smith Goes") is only replaced as part of the whole name.
 
 E-mail addresses and the words of names are no permutations, but draw from some
 2^60 surrogates each, so even among hundreds of millions of them two hardly ever
@@ -32,7 +35,18 @@ from wardflow.llm.common import settle
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 IPV4 = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 CARD = r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)"
+PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",
+    # With a country code, in any grouping: +14155550123, +33 (0)1 42 68 53 00.
+    r"\+(?=(?:[ .()-]{0,2}\d){8,15}(?![\w]))\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,5}",
+    # Area code in brackets, the rest in one: (415)5550123.
+    r"\(\d{2,5}\)[ .-]?\d{6,8}",
+    # In pairs: 01 42 68 53 00.
+    r"0[1-9](?:[ .-]\d\d){4}",
+    # Ten digits or so in one, as North America and trunk prefixes have them.
+    r"1?[2-9]\d\d[2-9]\d{6}|0[1-9]\d{8,10}",
+]
+PHONE = rf"(?<![\w+])(?:{'|'.join(PHONES)})(?!\w)"
 
 # Titles that tell gender, by script, and given names and family names to put
 # in their place.
@@ -49,7 +63,8 @@ LETTERS = {
     "cyrillic": ("бвгджзклмнпрстфх", "аеио", "бвгдзклмнпрстфцш"),
 }
 ENDINGS = {("latin", "m"): "n", ("latin", "f"): "a", ("cyrillic", "m"): "н", ("cyrillic", "f"): "а"}
-WORD = {"latin": r"\p{Lu}[\p{IsLatin}'’-]+", "cyrillic": r"\p{Lu}[\p{IsCyrillic}-]+"}
+# An apostrophe belongs to a name (O'Brien), the "'s" after one does not.
+WORD = {"latin": r"\p{Lu}(?:[\p{IsLatin}-]|['’](?!s?(?!\p{IsLatin})))+", "cyrillic": r"\p{Lu}[\p{IsCyrillic}-]+"}
 
 
 def _name_pattern(script: str, gender: str) -> str:
@@ -160,11 +175,44 @@ def entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
 
 
+def _mentions(text: Column, key: str) -> Column:
+    """Names found by their titles, without these, and what replaces each:
+    whole names first, then their single words."""
+    titled = F.array_distinct(F.filter(entities(text), lambda e: ~e.contains("@") & e.rlike(rf"^[{INITIALS}]")))
+    common = F.regexp_extract_all(text, F.lit(r"(?<![\p{L}\p{N}])\p{Ll}[\p{L}'’-]*"), F.lit(0))
+
+    def without_title(name: Column) -> Column:
+        words = F.split(name, " ")
+        return F.slice(words, 2, F.size(words))
+
+    pairs = F.transform(titled, lambda e: F.struct(without_title(e).alias("old"), without_title(surrogate(e, key)).alias("new")))
+    whole = F.transform(pairs, lambda p: F.struct(F.array_join(p["old"], " ").alias("old"), F.array_join(p["new"], " ").alias("new")))
+    single = F.flatten(F.transform(pairs, lambda p: F.transform(F.arrays_zip(p["old"].alias("old"), p["new"].alias("new")), lambda w, i: F.struct(w["old"].alias("old"), w["new"].alias("new"), i.alias("i")))))
+    rare = F.array_except(F.transform(single, lambda w: F.lower(w["old"])), common)
+    sure = F.filter(single, lambda w: (w["i"] == 0) | F.array_contains(rare, F.lower(w["old"])))
+    return F.concat(
+        F.filter(whole, lambda p: p["old"].contains(" ")),
+        F.transform(sure, lambda w: F.struct(w["old"].alias("old"), w["new"].alias("new"))),
+    )
+
+
+def _replace_mentions(text: Column, known: Column) -> Column:
+    """``text`` with every name of ``known`` replaced where it stands by itself."""
+    names = F.array_join(F.array_distinct(F.transform(known, lambda k: k["old"])), "|")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?=\p{Lu})(?:"), names, F.lit(r")(?![\p{L}\p{N}_])"))
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: F.get(F.filter(known, lambda k: k["old"] == m), F.lit(0))["new"])
+    pieces = F.zip_with(F.split(text, pattern, -1), F.concat(found, F.array(F.lit(""))), lambda a, b: F.concat(a, b))
+    return F.array_join(pieces, "")
+
+
 def replace_entities(text: Column, key: str) -> Column:
-    """``text`` with every entity replaced."""
+    """``text`` with every entity replaced, and further mentions of its names."""
     found = F.concat(F.transform(entities(text), lambda e: surrogate(e, key)), F.array(F.lit("")))
     replaced = F.array_join(F.zip_with(F.split(text, PATTERN, -1), found, lambda a, b: F.concat(a, b)), "")
-    return F.when(text.rlike(HINT), F.when(text.rlike(PATTERN), replaced).otherwise(text)).otherwise(text)
+    # Bound once by a transform, so that neither is worked out at each use.
+    bound = F.transform(F.array(F.struct(replaced.alias("text"), _mentions(text, key).alias("known"))), lambda b: _replace_mentions(b["text"], b["known"]))
+    whole = F.when(text.rlike(NAMES), F.get(bound, F.lit(0))).otherwise(replaced)
+    return F.when(text.rlike(HINT), F.when(text.rlike(PATTERN), whole).otherwise(text)).otherwise(text)
 
 
 def distinct_key(docs: DataFrame, key: str, text: str = "text") -> str:
