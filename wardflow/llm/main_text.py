@@ -6,8 +6,14 @@ token; containers that occur equally often on every page of the host form an
 equivalence class. A class whose members stand once per page is a template's
 skeleton, and nested in it lie the slots that pages fill. The skeleton
 container that holds most of the running text, leaving out menus, adverts,
-comments and the like, is the slot of the article. A page of another template
-of the host, or a host of one page, gets its slot in the same way.
+comments and the like, is the slot of the article.
+
+The slot on every page of the host comes first. A slot nested in it, of one
+template only, is taken where it holds nearly all the text of the outer one on
+that page, unless the host's pages write their text right into the outer one.
+What lies inside an ``article`` element, a list, a table or a figure belongs to
+the article and is no slot. Templates of few pages, and hosts of one page, get
+their slot from the page alone.
 
 A null page counts as empty, and a page without an article slot has the empty
 text.
@@ -24,7 +30,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.common import settle
+
 CONTAINERS = set("html body div section article main nav header footer aside form ul ol table dl figure dialog menu details".split())
+# Containers that are part of an article, never all of it.
+CONTENT = set("ul ol table dl figure details".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 # Elements whose content is never text of the page.
 SILENT = "script|style|noscript|template|title|svg|iframe|textarea|select|button|object"
@@ -86,31 +96,56 @@ def is_aside(path: tuple[str, ...]) -> bool:
     return False
 
 
-def containers(html: str) -> dict[str, tuple[int, int]]:
-    """Occurrences and characters of text of every container that may hold an article."""
-    chars: dict[str, int] = defaultdict(int)
+def tag_of(path: str) -> str:
+    return path.rpartition("/")[2].partition(" ")[0]
+
+
+def possible_slots(path: tuple[str, ...]) -> list[str]:
+    """The containers around a block that may be an article's slot, outermost
+    first; the empty path stands for the whole page."""
+    out = [""]
+    for label in path:
+        tag = label.partition(" ")[0]
+        if tag in CONTENT:
+            break
+        label = label.replace("/", "|")
+        out.append(f"{out[-1]}/{label}")
+        if tag == "article":
+            break
+    return out
+
+
+def measured(found: list[tuple[list[str], str]]) -> dict[str, tuple[int, int, int]]:
+    """Occurrences, characters of text, and those of them in no smaller slot
+    that stands once on the page, of every possible slot."""
     times: dict[str, int] = defaultdict(int)
-    previous: tuple[str, ...] = ()
-    for path, text in blocks(html):
-        if is_aside(path):
-            continue
-        for i in range(1, len(path) + 1):
-            key = "/".join(path[:i])
-            chars[key] += len(text)
-            times[key] += path[:i] != previous[:i]
-        previous = path
-    return {k: (times[k], chars[k]) for k in chars}
+    chars: dict[str, int] = defaultdict(int)
+    own: dict[str, int] = defaultdict(int)
+    previous: set[str] = set()
+    for slots, text in found:
+        for slot in slots:
+            chars[slot] += len(text)
+            times[slot] += slot not in previous
+        previous = set(slots)
+    for slots, text in found:
+        own[next(s for s in reversed(slots) if times[s] == 1)] += len(text)
+    return {k: (times[k], chars[k], own[k]) for k in chars}
+
+
+def article_blocks(html: str) -> list[tuple[list[str], str]]:
+    """Blocks that may belong to an article, each with its possible slots."""
+    return [(possible_slots(path), text) for path, text in blocks(html) if not is_aside(path)]
 
 
 def page_containers(html: Column) -> Column:
-    """``containers`` of each page, as an array of structs."""
-    kind = pa.list_(pa.struct([("path", pa.string()), ("times", pa.int64()), ("chars", pa.int64())]))
+    """``measured`` of each page, as an array of structs."""
+    kind = pa.list_(pa.struct([("path", pa.string()), ("times", pa.int64()), ("chars", pa.int64()), ("own", pa.int64())]))
 
-    @F.arrow_udf("array<struct<path:string,times:long,chars:long>>")
+    @F.arrow_udf("array<struct<path:string,times:long,chars:long,own:long>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [containers(t or "") for t in batch.to_pylist()]
-            yield pa.array([[{"path": k, "times": n, "chars": c} for k, (n, c) in f.items()] for f in found], kind)
+            found = [measured(article_blocks(t or "")) for t in batch.to_pylist()]
+            yield pa.array([[{"path": k, "times": n, "chars": c, "own": o} for k, (n, c, o) in f.items()] for f in found], kind)
 
     return run(html)
 
@@ -126,14 +161,30 @@ def slot_text(html: Column, slots: Column) -> Column:
     return run(html, slots)
 
 
-def article(html: str, slots: list[str]) -> str:
-    """Text of the first of ``slots`` that the page has, joined by spaces."""
-    found = [("/".join(path), text) for path, text in blocks(html) if not is_aside(path)]
+def article(html: str, slots: list[dict], min_share: float = 0.8) -> str:
+    """Text of the page's article, joined by spaces.
+
+    ``slots`` are the host's, outer ones first: ``path``, whether it is on
+    ``every`` page, and whether it is ``filled`` with text directly.
+    """
+    found = article_blocks(html)
+    held = measured(found)
+    here, filled = "", False
+
+    def holds(path: str) -> bool:
+        return path.startswith(here + "/") and held[path][1] >= min_share * held[here][1]
+
     for slot in slots:
-        inside = [text for path, text in found if path == slot or path.startswith(slot + "/")]
-        if inside:
-            return " ".join(inside)
-    return " ".join(text for _, text in found)
+        path = slot["path"]
+        if path not in held:
+            continue
+        if slot["every"] or (holds(path) and (not filled or tag_of(path) in ("article", "main"))):
+            here, filled = path, slot["filled"]
+    if not filled:
+        for path in sorted(held, key=lambda p: p.count("/")):
+            if held[path][0] == 1 and holds(path):
+                here = path
+    return " ".join(text for inside, text in found if here in inside)
 
 
 def host_of(url: Column) -> Column:
@@ -141,7 +192,7 @@ def host_of(url: Column) -> Column:
 
 
 def host_slots(pages: DataFrame, min_share: float = 0.8) -> DataFrame:
-    """``host, slots``: the article slots of each host's templates, best first.
+    """``host, slots``: the article slots of each host's templates, outer ones first.
 
     Occurrence vectors are compared by a sum of hashes over the pages, so no
     host's pages are ever gathered. Of each class that stands once per page, the
@@ -153,20 +204,26 @@ def host_slots(pages: DataFrame, min_share: float = 0.8) -> DataFrame:
         F.count("*").alias("pages"),
         F.sum("times").alias("times"),
         F.sum("chars").alias("chars"),
+        F.sum("own").alias("own"),
     )
-    skeleton = seen.where("times = pages")
+    several = settle(seen.where("times = pages"), "skeletons")
+    # The empty path stands for the whole page, so it is on all of them.
+    skeleton = several.join(several.where("path = ''").select("host", F.col("pages").alias("all")), "host")
     best = skeleton.groupBy("host", "vector").agg(F.max("chars").alias("most"))
     depth = F.size(F.split("path", "/"))
+    slot = F.struct(
+        depth.alias("depth"), "chars", "path", (F.col("pages") == F.col("all")).alias("every"),
+        (F.col("own") > (1 - min_share) * F.col("chars")).alias("filled"),
+    )
     slots = (
         skeleton.join(best, ["host", "vector"])
         .where(F.col("chars") >= min_share * F.col("most"))
-        .groupBy("host", "vector", "most")
-        .agg(F.max(F.struct(depth.alias("depth"), "chars", "path"))["path"].alias("path"))
+        .groupBy("host", "vector")
+        .agg(F.max(slot).alias("slot"))
     )
-    # A template's slot may be nested in one that all templates share: deeper first.
-    order = F.struct(F.col("depth"), F.col("most"), F.col("path"))
-    ranked = slots.withColumn("depth", F.size(F.split("path", "/"))).groupBy("host").agg(F.sort_array(F.collect_set(order), False).alias("s"))
-    return ranked.select("host", F.transform("s", lambda x: x["path"]).alias("slots"))
+    order = F.struct((~F.col("slot.every")).alias("some"), "slot.depth", "slot.path", "slot.every", "slot.filled")
+    ranked = slots.groupBy("host").agg(F.sort_array(F.collect_list(order)).alias("s"))
+    return ranked.select("host", F.transform("s", lambda x: F.struct(x["path"], x["every"], x["filled"])).alias("slots"))
 
 
 def main_text(pages: DataFrame, url: str = "url", html: str = "html", result: str = "main_text") -> DataFrame:
