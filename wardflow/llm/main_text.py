@@ -41,9 +41,13 @@ SILENT = "script|style|noscript|template|title|svg|iframe|textarea|select|button
 ASIDE_TAGS = set("nav footer aside form dialog menu".split())
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|comments?|disqus|replies|respond|"
-    r"sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|social|related|newsletter|subscribe|popup|modal|widget|login|search)(?:$|[\s_-])",
+    r"sidebar|side|menu|nav\w*|breadcrumbs?|footer|share|social|related|newsletter|subscribe|popup|modal|widget|login|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Heads of the site; inside an article they hold its headline.
+HEADER_WORDS = re.compile(r"(?:^|[\s_-])(?<!entry.)(?<!post.)(?<!article.)(?<!story.)(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
+# Classes that say what stands elsewhere on the page, such as "has-sidebar".
+LAYOUT_WORDS = re.compile(r"(?<!\S)(?:has|with|no|without)[_-]\S+", re.IGNORECASE)
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SILENT})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -87,12 +91,18 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 def is_aside(path: tuple[str, ...]) -> bool:
     """Whether a container is, or lies in, something beside the article."""
-    inside = False
+    inside = article = False
     for label in path:
         tag, _, names = label.partition(" ")
-        if tag in ASIDE_TAGS or ASIDE_WORDS.search(names) or (tag == "header" and not inside):
+        if tag in ASIDE_TAGS or (tag == "header" and not inside):
             return True
+        # An article within another one may be a comment.
+        if tag not in ("html", "body", "main", "article") or (tag == "article" and article):
+            names = LAYOUT_WORDS.sub("", names)
+            if ASIDE_WORDS.search(names) or (not inside and HEADER_WORDS.search(names)):
+                return True
         inside = inside or tag in ("article", "main")
+        article = article or tag == "article"
     return False
 
 
