@@ -80,7 +80,8 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if tag not in CONTAINERS:
             continue
         if not m[2]:
-            names = " ".join(a or b or c for _, a, b, c in NAMED.findall(m[4]))
+            # Numbers tell pages apart, not templates: "post-123".
+            names = re.sub(r"\d+", "0", " ".join(a or b or c for _, a, b, c in NAMED.findall(m[4])))
             path.append((tag, f"{tag} {names}".strip()))
         elif any(t == tag for t, _ in path):
             while path.pop()[0] != tag:
@@ -201,12 +202,14 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def host_slots(pages: DataFrame, min_share: float = 0.8) -> DataFrame:
+def host_slots(pages: DataFrame, min_share: float = 0.8, least: float = 0.01) -> DataFrame:
     """``host, slots``: the article slots of each host's templates, outer ones first.
 
     Occurrence vectors are compared by a sum of hashes over the pages, so no
     host's pages are ever gathered. Of each class that stands once per page, the
     deepest container with at least ``min_share`` of the class's text is the slot.
+    Only containers on several pages, and on a share of ``least`` of the host's,
+    count: a host's slots stay few however many pages it has.
     """
     each = pages.select("host", F.xxhash64("html").alias("page"), F.inline(page_containers(F.col("html"))))
     seen = each.groupBy("host", "path").agg(
@@ -216,9 +219,10 @@ def host_slots(pages: DataFrame, min_share: float = 0.8) -> DataFrame:
         F.sum("chars").alias("chars"),
         F.sum("own").alias("own"),
     )
-    several = settle(seen.where("times = pages"), "skeletons")
+    several = settle(seen.where("times = pages and pages > 1"), "skeletons")
     # The empty path stands for the whole page, so it is on all of them.
     skeleton = several.join(several.where("path = ''").select("host", F.col("pages").alias("all")), "host")
+    skeleton = skeleton.where(F.col("pages") >= least * F.col("all"))
     best = skeleton.groupBy("host", "vector").agg(F.max("chars").alias("most"))
     depth = F.size(F.split("path", "/"))
     slot = F.struct(
