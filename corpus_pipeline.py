@@ -25,15 +25,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; repeated ids once."""
+    """One document of each group of near duplicates.
+
+    Rows are told apart by id and text, so different texts under one id, or
+    without any, all stay.
+    """
     prepare(spark)
-    groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = groups.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = kept.join(repeated, "doc_id", "left_anti")
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return single.select(docs.columns).unionByName(again)
+    groups = near_duplicates.marked_groups(docs).withColumnRenamed("doc_id", "id")
+    seen = groups.groupBy("id", "mark").agg(F.first("kept").alias("kept"), F.count("*").alias("times"), F.max("n_shingles").alias("n"))
+    # Texts without words are like nothing; without an id they are all different rows.
+    odd = settle(seen.where("not kept or (times > 1 and (n > 0 or id is not null))"), "repeated")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (near_duplicates.mark(F.col("text")) == F.col("mark"))
+    single = docs.join(odd, same, "left_anti")
+    again = docs.join(odd.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.select(docs.columns).unionByName(again.select(docs.columns))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ words has its whole sequence as the only element, and one without words an
 empty set, which is linked with nothing. Words are separated by ASCII white
 space, and A-Z count as a-z.
 
-1. Texts with equal sets become one class, standing under its smallest id.
+1. Texts with equal sets become one class, with a number of its own.
 2. Every class gets a SuperMinHash signature: each element deals its ranks to
    the slots by a permutation of its own, so the slots' errors are negatively
    correlated and the signature varies less than independent minima; an element
@@ -184,6 +184,11 @@ def alike(words: int, percent: int):
     return run
 
 
+def mark(text: Column) -> Column:
+    """Tells apart the texts of rows that repeat an id."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -192,22 +197,29 @@ def near_duplicate_groups(
     Two texts are linked when their sets share at least ``percent`` per cent of
     their union. ``component_id`` is the smallest id reachable by links; equal
     texts are linked by definition. Rows that repeat an id are compared each on
-    their own. A null id never stands for a group: such a row is kept only when
-    nothing else is like it.
+    their own; those that repeat id and text are kept or not together. A null id
+    stands for a group only when all its ids are null.
     """
+    return marked_groups(docs, id, text, words, percent).drop("mark")
+
+
+def marked_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """``near_duplicate_groups`` with the ``mark`` of each row's text."""
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    sketched = settle(rows.select("id", sketch(words)(F.coalesce("text", F.lit(""))).alias("s")).select("id", "s.*"), "sketch")
+    shingled = sketch(words)(F.coalesce("text", F.lit(""))).alias("s")
+    sketched = settle(rows.select("id", mark(F.col("text")).alias("mark"), shingled).select("id", "mark", "s.*"), "sketch")
     same = ["n", "low", "high"]
-    classes = settle(
-        sketched.where("n > 0 and id is not null").groupBy(*same, "bands").agg(F.min("id").alias("rep"), F.count("*").alias("copies")),
-        "classes",
-    )
+    # Nulls would come first.
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "mark")
+    classes = sketched.where("n > 0").groupBy(*same, "bands").agg(F.min(row).alias("first"), F.count("*").alias("copies"))
+    classes = settle(classes.withColumn("rep", F.monotonically_increasing_id()), "classes")
+    places = classes.select("rep", "first.id", "first.mark")
     in_bucket = classes.select("rep", F.explode("bands").alias("key"))
     # The first class of each bucket, where there is another one.
     first = in_bucket.groupBy("key").agg(F.min("rep").alias("hub"), F.count("*").alias("size")).where("size > 1")
     shared = settle(in_bucket.join(first.select("key", "hub"), "key"), "buckets")
     star = shared.groupBy("rep").agg(F.min("hub").alias("hub")).where("hub < rep")
-    links = settle(_confirm(star, rows, words, percent), "confirmed")
+    links = settle(_confirm(star, rows, places, words, percent), "confirmed")
     merged = settle(connected_components(links, "rep", "hub"), "components")
     # Bucket mates that are still apart are compared with each other.
     placed = shared.join(merged.withColumnRenamed("id", "rep"), "rep", "left").select(
@@ -215,32 +227,38 @@ def near_duplicate_groups(
     )
     split = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("size"))
     apart = placed.join(split.where("a != b").select("key", "size"), "key")
-    more = _join_buckets(settle(apart, "apart"), rows, words, percent)
+    more = _join_buckets(settle(apart, "apart"), rows, places, words, percent)
     groups = settle(connected_components(links.unionByName(more), "rep", "hub"), "components")
-    found = classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
-        *same, F.coalesce("component", "rep").alias("component_id"), "copies", "rep"
-    )
+    joined = classes.join(groups.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     # Only classes with company need looking up; every other row is alone.
-    company = found.where("copies > 1 or component_id != rep").drop("copies", "rep")
+    heads = joined.groupBy("component").agg(F.min("first").alias("head"), F.sum("copies").alias("copies")).where("copies > 1")
+    company = joined.select(*same, "component").join(heads.select("component", "head"), "component").drop("component")
     out = sketched.drop("bands").join(company, same, "left")
-    component = F.coalesce("component_id", "id")
+    alone = F.col("head").isNull()
     return out.select(
         F.col("id").alias(id),
         F.col("n").alias("n_shingles"),
-        component.alias("component_id"),
-        F.coalesce(F.col("id") == component, F.col("component_id").isNull()).alias("kept"),
+        F.when(alone, F.col("id")).otherwise(F.col("head.id")).alias("component_id"),
+        (alone | (F.col("id").eqNullSafe(F.col("head.id")) & (F.col("mark") == F.col("head.mark")))).alias("kept"),
+        "mark",
     )
 
 
-def _join_buckets(apart: DataFrame, rows: DataFrame, words: int, percent: int, block: int = 2_000) -> DataFrame:
+def _texts(wanted: DataFrame, rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rep, text``: one text of each class in ``wanted``."""
+    held = places.join(wanted.distinct(), "rep", "left_semi").select("rep", F.col("id").alias("at"), F.col("mark").alias("of"))
+    found = rows.join(held, F.col("id").eqNullSafe(F.col("at")) & (mark(F.col("text")) == F.col("of")))
+    return found.groupBy("rep").agg(F.min("text").alias("text"))
+
+
+def _join_buckets(apart: DataFrame, rows: DataFrame, places: DataFrame, words: int, percent: int, block: int = 2_000) -> DataFrame:
     """Links ``rep, hub`` between different components within each bucket.
 
     A bucket of more than ``block`` members is compared block by block, so no
     task holds more than two blocks. Only links that join components come out:
     a bucket's output is no longer than the bucket.
     """
-    texts = rows.join(apart.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").where(F.col("text").isNotNull())
-    texts = texts.groupBy(F.col("id").alias("rep")).agg(F.min("text").alias("text"))
+    texts = _texts(apart.select("rep"), rows, places)
     parts = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64("rep"), parts).cast("int")
     seats = apart.select("key", "rep", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
@@ -299,14 +317,13 @@ def _join_members(group: pd.DataFrame, shingler: Shingler, percent: int) -> list
     return out
 
 
-def _confirm(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, rows: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``rep, hub`` whose full sets are alike enough."""
     pairs = settle(pairs, "pairs")
-    wanted = pairs.select(F.col("rep").alias("id")).unionByName(pairs.select(F.col("hub").alias("id"))).distinct()
-    texts = rows.join(wanted, "id", "left_semi").where(F.col("text").isNotNull())
+    texts = _texts(pairs.select("rep").unionByName(pairs.select(F.col("hub").alias("rep"))), rows, places)
     both = (
-        pairs.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("theirs")), "hub")
-        .join(texts.select(F.col("id").alias("rep"), F.col("text").alias("mine")), "rep")
+        pairs.join(texts.select(F.col("rep").alias("hub"), F.col("text").alias("theirs")), "hub")
+        .join(texts.select("rep", F.col("text").alias("mine")), "rep")
         .where(alike(words, percent)("mine", "theirs"))
     )
     return both.select("rep", "hub").distinct()
