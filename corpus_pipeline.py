@@ -50,7 +50,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as its rate in the target mixture says."""
     labelled = queries.labelled_documents(docs, open_table(spark, tables_dir, "labels"))
-    rated = mixing.with_rates(docs, mixing.learn_domains(labelled), queries.TARGET_SHARES, result="mix")
+    tokens = queries.corpus_tokens(spark, F.col("text"))
+    rated = mixing.with_rates(docs, mixing.learn_domains(labelled), queries.TARGET_SHARES, result="mix", tokens=tokens)
     repeated = rated.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies"))))
     return repeated.select(docs.columns)
 

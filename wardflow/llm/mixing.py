@@ -114,7 +114,7 @@ def memberships(model: DomainModel, text: Column) -> Column:
 def fit_rates(
     judged: DataFrame, model: DomainModel, shares: dict[str, float], highest: float = 4.0, steps: int = 12, close: float = 1e-3
 ) -> Column:
-    """The sampling rate of a row with columns ``words`` and ``parts``.
+    """The sampling rate of a row with columns ``tokens`` and ``parts``.
 
     ``shares`` are the targets; domains without one get none. Each step moves
     the rates down the slope of the squared miss of the domains' totals, scaled
@@ -127,7 +127,7 @@ def fit_rates(
     wanted = np.array([shares.get(d, 0.0) for d in model.domains])
 
     def sums(columns: list[Column]) -> np.ndarray:
-        return np.array([x or 0.0 for x in judged.agg(*[F.sum(F.col("words") * c) for c in columns]).first()])
+        return np.array([x or 0.0 for x in judged.agg(*[F.sum(F.col("tokens") * c) for c in columns]).first()])
 
     if len(n) < 2 or not wanted.sum():
         return F.lit(1.0)
@@ -148,17 +148,23 @@ def fit_rates(
     return rate
 
 
-def with_rates(docs: DataFrame, model: DomainModel, shares: dict[str, float], text: str = "text", result: str = "mix", **options) -> DataFrame:
-    """``docs`` with a struct column ``result``: ``words, parts, rate, copies``.
+def with_rates(
+    docs: DataFrame, model: DomainModel, shares: dict[str, float], text: str = "text", result: str = "mix", tokens: Column | None = None, **options
+) -> DataFrame:
+    """``docs`` with a struct column ``result``: ``words, tokens, parts, rate, copies``.
+
+    ``tokens`` counts a row's tokens, by which the shares are met; without it
+    each word counts as one.
 
     ``copies`` is the rate rounded up or down by a hash of the text, so that it
     meets the rate on average and a repeated run makes the same choice.
     """
-    judged = settle(docs.select(F.struct("*").alias("doc"), memberships(model, F.col(text)).alias("m")), "memberships")
-    rows = judged.select("doc", "m.*")
+    counted = F.lit(None).cast("long") if tokens is None else tokens.cast("long")
+    judged = settle(docs.select(F.struct("*").alias("doc"), memberships(model, F.col(text)).alias("m"), counted.alias("tokens")), "memberships")
+    rows = judged.select("doc", "m.*", F.coalesce("tokens", "m.words").alias("tokens"))
     rate = fit_rates(rows.drop("doc"), model, shares, **options)
     hashed = F.xxhash64(F.coalesce(F.col(f"doc.{text}"), F.lit("")), F.lit("copies"))
     chance = F.pmod(hashed, F.lit(1_000_003)) / 1_000_003
     rated = rows.withColumn("rate", rate)
-    mix = F.struct("words", "parts", "rate", F.floor(F.col("rate") + chance).cast("int").alias("copies"))
+    mix = F.struct("words", "tokens", "parts", "rate", F.floor(F.col("rate") + chance).cast("int").alias("copies"))
     return rated.select("doc.*", mix.alias(result))

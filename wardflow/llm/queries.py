@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import byte_bpe, language_id, main_text, mixing, near_duplicates, secrets, surrogates, token_counts, vector_links
@@ -104,10 +104,15 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(kinds, "doc_id").select("text", "domain")
 
 
+def corpus_tokens(spark: SparkSession, text: Column) -> Column:
+    """Number of tokens that ``text`` has in the encoded corpus."""
+    return F.size(byte_bpe.encode(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"), text))
+
+
 def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's domain memberships and its rate in the target mixture."""
     docs = open_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = mixing.learn_domains(labelled_documents(docs, open_table(spark, tables_dir, "labels")))
-    mixed = mixing.with_rates(docs, model, TARGET_SHARES)
+    mixed = mixing.with_rates(docs, model, TARGET_SHARES, tokens=corpus_tokens(spark, F.col("text")))
     parts = [F.col("mix.parts")[i].alias(f"p_{d}") for i, d in enumerate(model.domains)]
-    return mixed.select("doc_id", "mix.words", *parts, "mix.rate", "mix.copies")
+    return mixed.select("doc_id", "mix.words", "mix.tokens", *parts, "mix.rate", "mix.copies")
