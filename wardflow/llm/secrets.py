@@ -67,19 +67,19 @@ def described(spans: Column) -> Column:
 def find_secrets(
     docs: DataFrame, id: str = "doc_id", text: str = "text", repository: str = "source", owner: str = "source", owners: int = 2
 ) -> DataFrame:
-    """One row per id: ``id, base, extra, n_live, n_copied``.
+    """One row per row of ``docs``: ``id, base, extra, n_live, n_copied``.
 
     ``base`` holds the spans of ``KINDS``, ``extra`` those of ``WEAK_KINDS``
     whose value looks live, both sorted by place. A value looks live while fewer
     than ``owners`` owners, in as many repositories at most, have it. Null owners
-    count as one. Rows that repeat an id are merged: their spans count once.
+    count as one. Rows that repeat an id, or have none, are told apart.
     """
     whole = F.coalesce(F.col("text"), F.lit(""))
     kinds = [(k, i) for i, k in enumerate([*KINDS, *WEAK_KINDS])]
     spans = F.concat(*[matches(whole, pattern, group, least, kind, i) for (kind, pattern, group, least), i in kinds])
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(repository).alias("repository"), F.col(owner).alias("owner"))
-    found = settle(rows.select("id", "repository", "owner", spans.alias("spans")), "secrets")
-    each = found.select("id", "repository", "owner", F.inline("spans"))
+    found = settle(rows.select(F.monotonically_increasing_id().alias("row"), "id", "repository", "owner", spans.alias("spans")), "secrets")
+    each = found.select("row", "repository", "owner", F.inline("spans"))
     # One row per value and place of ownership before counting, so a value that
     # stands in very many texts is a handful of rows by then.
     places = each.select("value", F.coalesce("repository", F.lit("")).alias("r"), F.coalesce("owner", F.lit("")).alias("o")).distinct()
@@ -87,13 +87,13 @@ def find_secrets(
     spread = spread.select("value", ((F.col("o") < owners) & (F.col("r") <= owners)).alias("live"))
     judged = each.join(spread, "value").where(F.col("live") | (F.col("rank") < len(KINDS)))
     span = F.struct("start", "rank", "kind", "end", "live")
-    by_id = judged.groupBy("id").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    by_row = judged.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     base = F.filter("spans", lambda s: s["rank"] < len(KINDS))
     # Mixed runs inside a span found already say nothing new.
     extra = F.filter("spans", lambda s: (s["rank"] >= len(KINDS)) & ~_within(s, "base"))
-    known = by_id.withColumn("base", base).select("id", "base", extra.alias("extra"))
+    known = by_row.withColumn("base", base).select("row", "base", extra.alias("extra"))
     none = F.expr("cast(array() as array<struct<start:int,rank:int,kind:string,end:int,live:boolean>>)")
-    out = found.select("id").distinct().join(known, "id", "left")
+    out = found.select("row", "id").join(known, "row", "left")
     out = out.select("id", F.coalesce("base", none).alias("base"), F.coalesce("extra", none).alias("extra"))
     return out.select(
         F.col("id").alias(id), "base", "extra",
