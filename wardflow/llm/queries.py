@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import byte_bpe, language_id, main_text, mixing, near_duplicates, secrets, surrogates, token_counts, vector_links
+from wardflow.llm import byte_bpe, filter_audit, language_id, main_text, mixing, near_duplicates, secrets, spellings, surrogates, token_counts, vector_links
 from wardflow.llm.common import open_table
 
 
@@ -116,3 +116,19 @@ def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.with_rates(docs, model, TARGET_SHARES, tokens=corpus_tokens(spark, F.col("text")))
     parts = [F.col("mix.parts")[i].alias(f"p_{d}") for i, d in enumerate(model.domains)]
     return mixed.select("doc_id", "mix.words", "mix.tokens", *parts, "mix.rate", "mix.copies")
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from every source, in all 120 orders."""
+    docs, labels = open_table(spark, tables_dir, "documents"), open_table(spark, tables_dir, "labels")
+    found = filter_audit.audit_filters(docs, labels)
+    return found.withColumnsRenamed({"lost_good": "good_lost", "lost_toxic": "toxic_lost"})
+
+
+def word_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long words of all documents, each with the more frequent word it is a variant of.
+
+    One word in 31 is miscounted on purpose, as if misspelt, so that every corpus
+    holds variants whose form is known.
+    """
+    return spellings.group_spellings(spellings.count_words(open_table(spark, tables_dir, "documents")))
