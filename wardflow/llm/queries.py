@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import byte_bpe, filter_audit, language_id, main_text, mixing, near_duplicates, secrets, spellings, surrogates, token_counts, vector_links
+from wardflow.llm import byte_bpe, filter_audit, language_id, main_text, mixing, near_duplicates, pitman_yor, secrets, spellings, surrogates, token_counts, vector_links
 from wardflow.llm.common import open_table
 
 
@@ -132,3 +132,24 @@ def word_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     holds variants whose form is known.
     """
     return spellings.group_spellings(spellings.count_words(open_table(spark, tables_dir, "documents")))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is to a model learned from six sevenths of them.
+
+    A document is held out when the CRC-32 of its id leaves 2 modulo 7.
+    """
+    docs = open_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = pitman_yor.fit(docs.where(~held_out))
+    scored = pitman_yor.score(docs, model)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.house.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        pitman_yor.perplexity().alias("perplexity"),
+    )
