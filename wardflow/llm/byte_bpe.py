@@ -114,6 +114,19 @@ def encode(spark: SparkSession, ranks_path: str, text: Column, **options) -> Col
     return ids(F.coalesce(text, F.lit("")))
 
 
+def encoded_length(spark: SparkSession, ranks_path: str, text: Column, **options) -> Column:
+    """Number of token ids of ``text`` (long)."""
+    name = _shipped(spark, ranks_path)
+
+    @F.arrow_udf("long")
+    def length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = ByteBpe(read_ranks(SparkFiles.get(name)), **options)
+        for batch in batches:
+            yield pa.array([sum(map(len, bpe.encode(t))) for t in batch.to_pylist()], pa.int64())
+
+    return length(F.coalesce(text, F.lit("")))
+
+
 def decode(spark: SparkSession, ranks_path: str, ids: Column) -> Column:
     """The bytes that an array of token ids stands for."""
     name = _shipped(spark, ranks_path)

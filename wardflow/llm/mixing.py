@@ -68,12 +68,17 @@ def _buckets(text: Column) -> Column:
     return run(text)
 
 
-def learn_domains(labelled: DataFrame, text: str = "text", domain: str = "domain", rows: int = 5_000, steps: int = 100) -> DomainModel:
-    """Fit the classifier on about ``rows`` labelled texts, chosen by hash."""
+def choose_labels(labels: DataFrame, id: str = "doc_id", domain: str = "domain", rows: int = 5_000) -> DataFrame:
+    """About ``rows`` labels at most, chosen by hash before any text is read."""
+    known = labels.select(id, domain).dropna().dropDuplicates()
+    share = min(1.0, rows / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64(id, domain), F.lit(1_000_003)) < share * 1_000_003)
+
+
+def learn_domains(labelled: DataFrame, text: str = "text", domain: str = "domain", steps: int = 100) -> DomainModel:
+    """Fit the classifier on all rows of ``labelled``, whose number the caller bounds."""
     usable = labelled.select(F.col(text).alias("text"), F.col(domain).cast("string").alias("domain")).dropna()
-    total = usable.count()
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < min(1.0, rows / max(1, total)) * 1_000_003)
-    sample = sorted((r["domain"], r["b"]) for r in chosen.select("domain", _buckets(F.col("text")).alias("b")).collect())
+    sample = sorted((r["domain"], r["b"]) for r in usable.select("domain", _buckets(F.col("text")).alias("b")).collect())
     domains = sorted({d for d, _ in sample})
     weights = np.zeros((BUCKETS + 1, max(1, len(domains))))
     if len(domains) < 2:
@@ -111,16 +116,19 @@ def memberships(model: DomainModel, text: Column) -> Column:
     return judge(F.coalesce(text, F.lit("")))
 
 
-def fit_rates(
-    judged: DataFrame, model: DomainModel, shares: dict[str, float], highest: float = 4.0, steps: int = 12, close: float = 1e-3
-) -> Column:
+class MissedTargets(ValueError):
+    """No nonnegative rates were found that meet the targets."""
+
+
+def fit_rates(judged: DataFrame, model: DomainModel, shares: dict[str, float], steps: int = 50, close: float = 1e-3) -> Column:
     """The sampling rate of a row with columns ``tokens`` and ``parts``.
 
     ``shares`` are the targets; domains without one get none. Each step moves
     the rates down the slope of the squared miss of the domains' totals, scaled
-    by how much the domains overlap, and puts them back between 0 and
-    ``highest``. It ends after ``steps`` steps, or when no domain misses by more
-    than ``close`` of all tokens.
+    by how much the domains overlap, and raises negative ones to 0. It ends when
+    no domain misses by more than ``close`` of all tokens. Targets that are still
+    missed after ``steps`` steps, or that no labelled text stands for, are an
+    error. Without any labelled text, or without tokens, all rates are 1.
     """
     n = range(len(model.domains))
     part = [F.col("parts")[i] for i in n]
@@ -129,23 +137,24 @@ def fit_rates(
     def sums(columns: list[Column]) -> np.ndarray:
         return np.array([x or 0.0 for x in judged.agg(*[F.sum(F.col("tokens") * c) for c in columns]).first()])
 
-    if len(n) < 2 or not wanted.sum():
+    if not model.domains:
         return F.lit(1.0)
     overlap = sums([part[i] * part[j] for i in n for j in n]).reshape(len(n), len(n))
     reached = overlap.sum(axis=1)
     total = reached.sum()
     if not total:
         return F.lit(1.0)
+    if unknown := [d for d, share in shares.items() if share and d not in model.domains]:
+        raise MissedTargets(f"no labelled text for {unknown}")
     wanted = total * wanted / wanted.sum()
     rate = F.lit(1.0)
     for _ in range(steps):
         if np.abs(reached - wanted).max() <= close * total:
-            break
+            return rate
         pull = np.linalg.solve(overlap + 1e-6 * total * np.eye(len(n)), reached - wanted)
-        moved = rate - sum((F.lit(float(g)) * p for g, p in zip(pull, part)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(highest), moved))
+        rate = F.greatest(F.lit(0.0), rate - sum((F.lit(float(g)) * p for g, p in zip(pull, part)), F.lit(0.0)))
         reached = sums([rate * p for p in part])
-    return rate
+    raise MissedTargets(f"targets {shares} are out of reach: shares are {dict(zip(model.domains, reached / total))}")
 
 
 def with_rates(

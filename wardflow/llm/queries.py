@@ -98,15 +98,20 @@ TARGET_SHARES = {"good": 0.86, "poor": 0.09, "toxic": 0.05}
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of the labelled documents with their domain: good, poor or toxic."""
+    """Texts of some labelled documents with their domain: good, poor or toxic.
+
+    Labels are chosen first, so only their documents are picked from the corpus.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    kinds = labels.select("doc_id", domain.alias("domain")).dropna()
-    return docs.select("doc_id", "text").join(kinds, "doc_id").select("text", "domain")
+    chosen = mixing.choose_labels(labels.select("doc_id", domain.alias("domain")))
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # One text for each label, should an id repeat.
+    return found.groupBy("doc_id", "domain").agg(F.min("text").alias("text")).select("text", "domain")
 
 
 def corpus_tokens(spark: SparkSession, text: Column) -> Column:
     """Number of tokens that ``text`` has in the encoded corpus."""
-    return F.size(byte_bpe.encode(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"), text))
+    return byte_bpe.encoded_length(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"), text)
 
 
 def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
