@@ -35,10 +35,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     seen = groups.groupBy("id", "mark").agg(F.first("kept").alias("kept"), F.count("*").alias("times"), F.max("n_shingles").alias("n"))
     # Texts without words are like nothing; without an id they are all different rows.
     odd = settle(seen.where("not kept or (times > 1 and (n > 0 or id is not null))"), "repeated")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (near_duplicates.mark(F.col("text")) == F.col("mark"))
-    single = docs.join(odd, same, "left_anti")
-    again = docs.join(odd.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.select(docs.columns).unionByName(again.select(docs.columns))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (near_duplicates.mark(F.col("doc.text")) == F.col("mark"))
+    # Held in a struct, no column of the documents clashes with those joined.
+    rows = docs.select(F.struct("*").alias("doc"))
+    single = rows.join(odd, same, "left_anti").select("doc.*")
+    again = rows.join(odd.where("kept"), same, "left_semi").select("doc.*").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(again)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,10 +52,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as its rate in the target mixture says."""
     labelled = queries.labelled_documents(docs, open_table(spark, tables_dir, "labels"))
-    tokens = queries.corpus_tokens(spark, F.col("text"))
-    rated = mixing.with_rates(docs, mixing.learn_domains(labelled), queries.TARGET_SHARES, result="mix", tokens=tokens)
-    repeated = rated.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies"))))
-    return repeated.select(docs.columns)
+    rows, text = docs.select(F.struct("*").alias("doc")), "doc.text"
+    tokens = queries.corpus_tokens(spark, F.col(text))
+    rated = mixing.with_rates(rows, mixing.learn_domains(labelled), queries.TARGET_SHARES, text=text, result="mix", tokens=tokens)
+    return rated.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies")))).select("doc.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
