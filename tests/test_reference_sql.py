@@ -15,7 +15,7 @@ from tests.oracle import assert_same_rows, duckdb_rows
 from wardflow.plans.common import reference_sql
 from wardflow.plans.loads import LoadRefused
 
-MODULES = [importlib.import_module(f"wardflow.plans.{m}") for m in ("reports", "feeds", "stored", "loads")]
+MODULES = [importlib.import_module(f"wardflow.plans.{m}") for m in ("reports", "feeds", "corrections", "stored", "loads")]
 NAMES = sorted(
     p.name[: -len(".sql")] for p in resources.files("wardflow.plans").joinpath("sql").iterdir() if p.name.endswith(".sql")
 )

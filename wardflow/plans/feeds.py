@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import clean as C
 from wardflow.operators import feed_audit as A
+from wardflow.operators import history as H
 from wardflow.operators import merge as M
 from wardflow.operators import rules as RU
 from wardflow.plans.common import open_tables
@@ -86,11 +87,6 @@ def quality_incomplete_locations(spark: SparkSession, tables_dir: str) -> DataFr
     return M.incomplete_locations(C.clean_quality_lines(t.quality_feed), t.locations)
 
 
-def merge_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = open_tables(spark, tables_dir)
-    return M.merge_locations(ordered_hhs_lines(t), t.locations, FEED_ORDER)
-
-
 def dedupe_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduped_hospitals(open_tables(spark, tables_dir)).select(*HOSPITAL_COLUMNS)
 
@@ -107,9 +103,8 @@ def changed_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.changed_hospitals(deduped_hospitals(t), t.hospital, HHS_OWNED)
 
 
-def merge_hospitals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = open_tables(spark, tables_dir)
-    return M.merge_hospitals(deduped_hospitals(t), t.hospital, HHS_OWNED)
+def hospital_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.hospital_history(ordered_hhs_lines(open_tables(spark, tables_dir)), LATEST_FILE_FIRST_LINE)
 
 
 # ------------------------------------------------------------ feed audits

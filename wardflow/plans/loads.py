@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -170,7 +170,7 @@ def load_files(
             for f in file_names
         ]
         new_state = store.commit(
-            StoreState(state.version, TableStore.with_paths(state, written), state.ledger + entries)
+            replace(state, tables=TableStore.with_paths(state, written), ledger=state.ledger + entries)
         )
     finally:
         for df in cached:
@@ -370,6 +370,13 @@ def rejects(store: TableStore) -> DataFrame:
     return store.read(state, "rejects").join(loads, ["source_file", "load_id"], "left_semi")
 
 
+def reject_log_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rejects that a backfill of every waiting file leaves in the store."""
+    store, feeds = seeded_store(spark, tables_dir)
+    load_in_order(store, feeds)
+    return rejects(store).select("feed", "source_file", "stage", "source_row", "hospital_pk", "reason", "observed", "bound", "message")
+
+
 def ledger(store: TableStore) -> DataFrame:
     rows = [(e["file_name"], e["feed"], e["status"], int(e["facts_inserted"])) for e in store.state().ledger]
     return store.spark.createDataFrame(rows, LEDGER_SCHEMA)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.operators import constraints as K
+from wardflow.operators import forecast, nearby
 from wardflow.operators import reports as R
 from wardflow.operators import trends as T
 from wardflow.plans.common import open_tables, resolve_week
+from wardflow.plans.loads import seeded_store
 from wardflow.sources.tables import STORED_TABLE_NAMES, TableSet
 
 Week = dt.date | str | None
@@ -91,3 +94,34 @@ def hospitals_without_quality(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def quality_rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.quality_rating_changes(open_tables(spark, tables_dir).hospital_quality)
+
+
+def nearest_free_icu(spark: SparkSession, tables_dir: str, week: Week = None) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    week = resolve_week(t.weekly_logs, week)
+    return nearby.nearest_free_icu(t.weekly_logs.where(F.col("collection_week") == F.lit(week)), t.hospital)
+
+
+def covid_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return forecast.covid_forecast(_with_state(t), resolve_week(t.weekly_logs, None))
+
+
+# Hospitals with at least so many free ICU beds in one week.
+FREE_ICU_BEDS = """
+select w.hospital_pk, h.hospital_name, l.city, l.state, w.icu_beds_available_avg - w.icu_beds_occupied_avg as icu_free
+from weekly_logs w join hospital h using (hospital_pk) join locations l using (zipcode)
+where w.collection_week = :week and w.icu_beds_available_avg - w.icu_beds_occupied_avg >= :beds
+"""
+
+
+def table_query(spark: SparkSession, tables_dir: str, statement: str | None = None, **values: object) -> DataFrame:
+    """A caller's SQL over the committed tables by name, with bound values.
+
+    Without a statement: hospitals with at least five free ICU beds in the newest
+    loaded week.
+    """
+    store, t = seeded_store(spark, tables_dir)
+    if statement is None:
+        statement, values = FREE_ICU_BEDS, {"week": resolve_week(t.weekly_logs, None), "beds": 5} | values
+    return store.query(statement, **values)
