@@ -1,9 +1,10 @@
-"""Command line: load delivered files into a store, or print a report.
+"""Command line: load delivered files into a store, or print a report or what was rejected.
 
     python -m wardflow create STORE [--seed TABLES_DIR]
     python -m wardflow load-hhs STORE FILE.csv [--retry]
     python -m wardflow load-quality STORE FILE.csv [--date YYYY-MM-DD]
     python -m wardflow report STORE NAME [--week YYYY-MM-DD]
+    python -m wardflow rejects STORE
 
 Uses the active Spark session, or starts one from the environment's Spark
 settings; the store folder should be on storage every node can read.
@@ -18,7 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from wardflow.plans.common import resolve_week
-from wardflow.plans.loads import LoadRefused, load_csv
+from wardflow.plans.loads import LoadRefused, load_csv, rejects
 from wardflow.plans.reports import weekly_report_datasets
 from wardflow.session import configure
 from wardflow.sources.store import TableStore
@@ -43,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("store")
     report.add_argument("name")
     report.add_argument("--week", type=dt.date.fromisoformat)
+    log = sub.add_parser("rejects", help="show what the loads have rejected, file by file")
+    log.add_argument("store")
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.getOrCreate())
@@ -63,6 +66,10 @@ def main(argv: list[str] | None = None) -> int:
         for name, value in result.counters.items():
             print(f"{name}: {value}")
         return 0
+    if args.command == "rejects":
+        for row in rejects(store).orderBy("source_file", "stage", "source_row").toLocalIterator():
+            print(row["source_file"], row["message"], sep="\t")
+        return 0
     tables = store.tables()
     week = resolve_week(tables.weekly_logs, args.week)
     datasets = weekly_report_datasets(tables, week)
