@@ -55,7 +55,8 @@ def parse_measure(c: str | Column) -> Column:
     junk = F.raise_error(F.concat(F.lit("not a number: "), c)).cast("double")
     value = (
         F.when(c.isNull() | c.isin(*NA_TOKENS), F.lit(None).cast("double"))
-        .when(c.rlike(r"[A-Za-z]\s*$"), junk)
+        # Letters come after digits, the point and white space.
+        .when(F.substring(F.rtrim(c, F.lit(" \t\r\n")), -1, 1) >= "A", junk)
         .otherwise(c.cast("double"))
     )
     return F.when(value == F.lit(NOT_REPORTED), F.lit(None).cast("double")).otherwise(value)

@@ -69,19 +69,17 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-null reference matches no parent row."""
-    keys = parent.select(F.col(parent_column).alias(column))
-    return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-
-
 def check_foreign_key(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows referring to a ZIP or hospital that is not stored."""
+    """Rows referring to a ZIP or hospital that is not stored.
+
+    Rows are counted per reference first, so only one row per reference meets
+    the other table.
+    """
     parts = []
     for child, column, parent, parent_column, name in FOREIGN_KEYS:
-        n = orphans(tables[child], column, tables[parent], parent_column).agg(
-            F.count(F.lit(1)).cast("long").alias("n_rows")
-        )
+        used = tables[child].where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
+        lost = used.join(tables[parent].select(F.col(parent_column).alias(column)), column, "left_anti")
+        n = lost.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"))
         parts.append(n.select(F.lit(child).alias("table_name"), F.lit(name).alias("check_name"), "n_rows"))
     return _union(parts)
 

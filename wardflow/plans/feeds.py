@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import clean as C
 from wardflow.operators import feed_audit as A
+from wardflow.operators import figures
 from wardflow.operators import history as H
 from wardflow.operators import merge as M
 from wardflow.operators import rules as RU
@@ -110,6 +111,11 @@ def hospital_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ feed audits
 
 
+def implausible_figures(spark: SparkSession, tables_dir: str, k: float = 10) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return figures.implausible_figures(clean_hhs_lines(t), t.weekly_logs, k)
+
+
 def duplicate_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.duplicate_feed_lines(open_tables(spark, tables_dir).capacity_feed)
 

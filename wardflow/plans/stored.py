@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import constraints as K
-from wardflow.operators import forecast, nearby
+from wardflow.operators import figures, forecast, nearby
 from wardflow.operators import reports as R
 from wardflow.operators import trends as T
 from wardflow.plans.common import open_tables, resolve_week
@@ -102,6 +102,10 @@ def nearest_free_icu(spark: SparkSession, tables_dir: str, week: Week = None) ->
     return nearby.nearest_free_icu(t.weekly_logs.where(F.col("collection_week") == F.lit(week)), t.hospital)
 
 
+def fill_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return figures.fill_reporting_gaps(open_tables(spark, tables_dir).weekly_logs)
+
+
 def covid_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return forecast.covid_forecast(_with_state(t), resolve_week(t.weekly_logs, None))
