@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import clean as C
 from wardflow.operators import feed_audit as A
-from wardflow.operators import figures
+from wardflow.operators import facilities, figures
 from wardflow.operators import history as H
 from wardflow.operators import merge as M
 from wardflow.operators import rules as RU
@@ -111,6 +111,14 @@ def hospital_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ feed audits
 
 
+def duplicate_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    columns = ["hospital_pk", "hospital_name", "address", "zipcode"]
+    sources = [t.hospital, clean_hhs_lines(t), C.clean_quality_lines(t.quality_feed)]
+    stored, weekly, quality = (s.select(*columns) for s in sources)
+    return facilities.duplicate_facilities(stored.unionByName(weekly).unionByName(quality))
+
+
 def implausible_figures(spark: SparkSession, tables_dir: str, k: float = 10) -> DataFrame:
     t = open_tables(spark, tables_dir)
     return figures.implausible_figures(clean_hhs_lines(t), t.weekly_logs, k)
