@@ -25,6 +25,7 @@ import html as entities
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,8 +37,12 @@ CONTAINERS = set("html body div section article main nav header footer aside for
 # Containers that are part of an article, never all of it.
 CONTENT = set("ul ol table dl figure details".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-# Elements whose content is never text of the page.
-SILENT = "script|style|noscript|template|title|svg|iframe|textarea|select|button|object"
+# Elements whose content is never text of the page. That of the first ones is
+# no markup either, so without an end tag they last to the end of the page.
+RAW = set("script style title textarea".split())
+SILENT = RAW | set("noscript template svg iframe select button object".split())
+# Containers nested deeper than this count as part of the last one.
+DEPTH = 100
 ASIDE_TAGS = set("nav footer aside form dialog menu".split())
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|comments?|disqus|replies|respond|"
@@ -48,48 +53,81 @@ ASIDE_WORDS = re.compile(
 HEADER_WORDS = re.compile(r"(?:^|[\s_-])(?<!entry.)(?<!post.)(?<!article.)(?<!story.)(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
 # Classes that say what stands elsewhere on the page, such as "has-sidebar".
 LAYOUT_WORDS = re.compile(r"(?<!\S)(?:has|with|no|without)[_-]\S+", re.IGNORECASE)
+# Names of parts of an article that sound like something beside it, such as
+# "related-work" or "side-effects"; "related-posts" is no such name.
+SUBJECTS = re.compile(
+    r"(?<!\S)(?:related|social|search|side|notices?|alert|menu|login|consent)[_-](?!(?:posts?|articles?|stories|links?|news|content|"
+    r"items?|lists?|bar|box|block|section|widgets?|wrap\w*|container|area|icons?|buttons?|media|share|sharing|form|inner|pages?|"
+    r"reading|topics?|videos?|products?|menu|nav)(?![a-z]))[a-z]\S*",
+    re.IGNORECASE,
+)
+# Every alternative takes what it has read and never goes back, so malformed
+# markup takes no longer than any other. A tag that never ends lasts to the end
+# of the page, as in browsers.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+[^>]*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
+END = {tag: re.compile(rf"</{tag}(?![\w:-])[^>]*+(?:>|\Z)", re.IGNORECASE) for tag in SILENT}
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """Blocks of text in page order, each with the containers around it."""
     path: list[tuple[str, str]] = []
+    opened: dict[str, int] = defaultdict(int)
     parts: list[str] = []
+    endless: set[str] = set()
     last = 0
 
     def finished() -> Iterator[tuple[tuple[str, ...], str]]:
         text = " ".join(entities.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple(label for _, label in path), text
-
-    for m in MARKUP.finditer(html):
+            yield tuple(label for _, label in path[:DEPTH]), text
+
+    def after(tag: str, start: int, empty: bool) -> int:
+        """Where the page goes on after a silent element."""
+        if empty and tag not in RAW:
+            return start
+        end = None if tag in endless else END[tag].search(html, start)
+        if end:
+            return end.end()
+        endless.add(tag)
+        return len(html) if tag in RAW and not empty else start
+
+    while m := MARKUP.search(html, last):
         parts.append(html[last : m.start()])
         last = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m[2] or "").lower()
         if not tag or tag in INLINE:
             continue
+        if tag in SILENT:
+            if not m[1]:
+                last = after(tag, last, m[3].endswith("/"))
+            continue
         if tag == "br":
             parts.append(" ")
             continue
         yield from finished()
         if tag not in CONTAINERS:
             continue
-        if not m[2]:
+        if not m[1]:
             # Numbers tell pages apart, not templates: "post-123".
-            names = re.sub(r"\d+", "0", " ".join(a or b or c for _, a, b, c in NAMED.findall(m[4])))
+            names = re.sub(r"\d+", "0", " ".join(a or b or c for _, a, b, c in NAMED.findall(m[3])))
             path.append((tag, f"{tag} {names}".strip()))
-        elif any(t == tag for t, _ in path):
-            while path.pop()[0] != tag:
-                pass
+            opened[tag] += 1
+        elif opened[tag]:
+            while True:
+                closed = path.pop()[0]
+                opened[closed] -= 1
+                if closed == tag:
+                    break
     parts.append(html[last:])
     yield from finished()
 
 
+@lru_cache(4096)
 def is_aside(path: tuple[str, ...]) -> bool:
     """Whether a container is, or lies in, something beside the article."""
     inside = article = False
@@ -100,6 +138,8 @@ def is_aside(path: tuple[str, ...]) -> bool:
         # An article within another one may be a comment.
         if tag not in ("html", "body", "main", "article") or (tag == "article" and article):
             names = LAYOUT_WORDS.sub("", names)
+            if article:
+                names = SUBJECTS.sub("", names)
             if ASIDE_WORDS.search(names) or (not inside and HEADER_WORDS.search(names)):
                 return True
         inside = inside or tag in ("article", "main")
@@ -111,7 +151,8 @@ def tag_of(path: str) -> str:
     return path.rpartition("/")[2].partition(" ")[0]
 
 
-def possible_slots(path: tuple[str, ...]) -> list[str]:
+@lru_cache(4096)
+def possible_slots(path: tuple[str, ...]) -> tuple[str, ...]:
     """The containers around a block that may be an article's slot, outermost
     first; the empty path stands for the whole page."""
     out = [""]
@@ -123,10 +164,10 @@ def possible_slots(path: tuple[str, ...]) -> list[str]:
         out.append(f"{out[-1]}/{label}")
         if tag == "article":
             break
-    return out
+    return tuple(out)
 
 
-def measured(found: list[tuple[list[str], str]]) -> dict[str, tuple[int, int, int]]:
+def measured(found: list[tuple[tuple[str, ...], str]]) -> dict[str, tuple[int, int, int]]:
     """Occurrences, characters of text, and those of them in no smaller slot
     that stands once on the page, of every possible slot."""
     times: dict[str, int] = defaultdict(int)
@@ -143,7 +184,7 @@ def measured(found: list[tuple[list[str], str]]) -> dict[str, tuple[int, int, in
     return {k: (times[k], chars[k], own[k]) for k in chars}
 
 
-def article_blocks(html: str) -> list[tuple[list[str], str]]:
+def article_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """Blocks that may belong to an article, each with its possible slots."""
     return [(possible_slots(path), text) for path, text in blocks(html) if not is_aside(path)]
 
@@ -202,7 +243,7 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def host_slots(pages: DataFrame, min_share: float = 0.8, least: float = 0.01) -> DataFrame:
+def host_slots(pages: DataFrame, min_share: float = 0.8, least: float = 0.001) -> DataFrame:
     """``host, slots``: the article slots of each host's templates, outer ones first.
 
     Occurrence vectors are compared by a sum of hashes over the pages, so no
