@@ -48,11 +48,12 @@ def learn_dictionaries(
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     wanted = 1.2 * dictionary_bytes / excerpt_chars
-    counts = {r[0]: r[1] for r in rows.groupBy(F.col(lang).alias("l")).count().collect()}
+    hashed = F.xxhash64(F.col(text))
+    # Copies of a text give one excerpt, so they count as one here too.
+    counts = {r[0]: r[1] for r in rows.groupBy(F.col(lang).alias("l")).agg(F.approx_count_distinct(hashed)).collect()}
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, wanted / n))])
-    hashed = F.xxhash64(F.col(text))
     start = F.pmod(F.shiftright(hashed, 20), F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1)
     excerpt = F.substring(F.col(text), (start + 1).cast("int"), F.lit(excerpt_chars))
     excerpts = (
