@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 
 from wardflow.llm import spellings
@@ -48,16 +47,13 @@ def test_words_are_counted_whole(spark):
     docs = [(i, f"Houses ÉCOLIERS écoliers housesx{i}garden Gardening, gardening; a") for i in range(40)]
     docs += [(50, "wandering " * 20_000), (50, "Wandering"), (None, "wandering"), (60, None), (61, "")]
     want = Counter()
-    for i, text in docs:
+    for _, text in docs:
         for word in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            word = re.sub("[A-Z]", lambda m: m[0].lower(), word)
-            check = zlib.crc32(f"{'' if i is None else i}:{word}".encode())
-            at = check % len(word)
-            want[word[:at] + word[at + 1 :] if check % 31 == 0 else word] += 1
-    found = spellings.count_words(spark.createDataFrame(docs, "doc_id long, text string"))
-    assert {r.word: r.n for r in found.collect()} == {w: n for w, n in want.items() if n >= 2 and len(w) >= 7}
+            want[re.sub("[A-Z]", lambda m: m[0].lower(), word)] += 1
+    words = spellings.words_of(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.word: r.n for r in spellings.count_words(words).collect()} == {w: n for w, n in want.items() if n >= 2 and len(w) >= 7}
 
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert spellings.group_spellings(spellings.count_words(docs)).count() == 0
+    assert spellings.group_spellings(spellings.count_words(spellings.words_of(docs))).count() == 0

@@ -4,7 +4,8 @@ Order MinHash: a text's k-mers of words are numbered by occurrence, so repeats
 count; in each slot the smallest hashes are selected, put back in the order in
 which they stand in the text, and hashed together. Two texts agree in a slot
 only if they share those k-mers and their order, so moved passages lower the
-likeness as edits do.
+likeness as edits do. Runs too long to be one word, as in scripts that do without
+spaces, count as words of one character each.
 
 Everything is built from Spark's own functions. A null text counts as empty and
 has the empty fingerprint. Equal texts have equal fingerprints.
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 SLOT_BITS = 6
 _PLACE = (1 << 24) - 1
+# Bytes: 40 Latin letters, 20 Cyrillic ones, 13 Japanese characters.
+LONGEST_WORD = 40
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -31,6 +34,16 @@ def _packed(hashed: Column, place: Column) -> Column:
     return hashed.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(place.bitwiseAND(F.lit(_PLACE)))
 
 
+def _units(words: Column) -> Column:
+    """The words, with over-long ones cut into their characters."""
+
+    def long(word: Column) -> Column:
+        return F.octet_length(word) > LONGEST_WORD
+
+    cut = F.transform(words, lambda w: F.when(long(w), F.split(w, "")).otherwise(F.array(w)))
+    return F.when(F.exists(words, long), F.flatten(cut)).otherwise(words)
+
+
 def _kmers(words: Column) -> Column:
     """Pairs of neighbouring words, equal ones next to each other."""
     return F.sort_array(F.transform(words, lambda w, i: _packed(F.xxhash64(w, F.get(words, i + 1)), i.cast("long"))))
@@ -84,7 +97,7 @@ def fingerprint(text: Column) -> Column:
     text is hashed once however many slots there are.
     """
     words = F.split(F.translate(text, "\t\n\r", "   "), " ")
-    slots = _let(words, lambda w: _let(_kmers(w), lambda k: _let(_numbered(k), _slot_hashes)))
+    slots = _let(_let(words, _units), lambda w: _let(_kmers(w), lambda k: _let(_numbered(k), _slot_hashes)))
     return F.when(F.length(text) > 0, F.array_join(slots, ",")).otherwise("")
 
 

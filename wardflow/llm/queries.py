@@ -131,12 +131,9 @@ def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Long words of all documents, each with the more frequent word it is a variant of.
-
-    One word in 31 is miscounted on purpose, as if misspelt, so that every corpus
-    holds variants whose form is known.
-    """
-    return spellings.group_spellings(spellings.count_words(open_table(spark, tables_dir, "documents")))
+    """Long words of all documents, each with the more frequent word it is a variant of."""
+    words = spellings.words_of(open_table(spark, tables_dir, "documents"))
+    return spellings.group_spellings(spellings.count_words(words))
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,22 +98,15 @@ def group_spellings(words: DataFrame, times: int = 10, symbols: int = SYMBOLS) -
     return found.join(links, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
-def count_words(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", letters: int = 7, least: int = 2, every: int = 31
-) -> DataFrame:
-    """``word, n``: the words of all texts with at least ``letters`` letters and ``least`` occurrences.
-
-    One in ``every`` occurrences, chosen by a checksum of id and word, is counted
-    as if one of its letters had been left out; with ``every=0`` words are counted
-    as they are. Without an id the checksum is that of the word alone, after a
-    colon. A null text has no words.
-    """
+def words_of(docs: DataFrame, id: str = "doc_id", text: str = "text", letters: int = 7) -> DataFrame:
+    """``id, word``: every run of at least ``letters`` letters in every text, A-Z
+    lower-cased. A null text has none."""
     run = f"[A-Za-z\\u00C0-\\u00FF]{{{letters},}}"
-    found = docs.select(F.col(id).cast("string").alias("id"), F.explode(F.regexp_extract_all(F.col(text), F.lit(run), F.lit(0))).alias("word"))
-    words = found.select("id", lower_ascii(F.col("word")).alias("word"))
-    if every:
-        check = F.crc32(F.concat(F.coalesce("id", F.lit("")), F.lit(":"), "word"))
-        at = (check % F.length("word")).cast("int")
-        cut = F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.length("word")))
-        words = words.select(F.when(check % every == 0, cut).otherwise(F.col("word")).alias("word")).where(F.length("word") >= letters)
-    return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    found = docs.select(F.col(id).alias("id"), F.explode(F.regexp_extract_all(F.col(text), F.lit(run), F.lit(0))).alias("word"))
+    return found.select("id", lower_ascii(F.col("word")).alias("word"))
+
+
+def count_words(words: DataFrame, letters: int = 7, least: int = 2) -> DataFrame:
+    """``word, n``: the distinct words of at least ``letters`` letters that occur ``least`` times or more."""
+    long = words.where(F.length("word") >= letters)
+    return long.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least)

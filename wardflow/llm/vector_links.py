@@ -10,8 +10,8 @@ pairs pass more often. More vectors get finer cells, which keeps the work per
 vector nearly level.
 
 Links are cosines of at least ``threshold`` in double precision. Vectors that
-are null, empty, zero, of another length than most, or hold a null or
-non-finite component link with nothing.
+are null, empty, zero, or hold a null or non-finite component link with nothing.
+Vectors of different lengths, as different models make them, are searched apart.
 """
 
 from __future__ import annotations
@@ -131,41 +131,40 @@ def vector_links(
     one = settle(one.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = one.where(F.col("id").isNotNull() & (F.size(x) > 0) & finite & F.exists(x, lambda v: v != 0))
-    sizes = usable.groupBy(F.size(x).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
+    # One row per length of vector, of which a table holds few.
+    sizes = usable.groupBy(F.size(x).alias("size")).count().collect()
+    if not sizes:
         return _answer(one, None, None, id)
-    p = Projections.calibrated(sizes[0], threshold, sizes[1], recall)
+    plans = {r["size"]: Projections.calibrated(r["size"], threshold, r["count"], recall) for r in sizes}
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            unit = np.stack(batch["vector"].to_numpy())
-            unit = unit / np.abs(unit).max(axis=1, keepdims=True)
-            unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-            cells, places = p.place(unit)
-            yield pd.DataFrame({"id": batch["id"], "unit": list(unit), "cells": list(cells.astype("int32")), "places": list(places)})
-
-    spots = settle(
-        usable.where(F.size(x) == sizes[0]).mapInPandas(placed, "id long, unit array<double>, cells array<int>, places array<float>"),
-        "projections",
-    )
+            for size, part in batch.groupby(batch["vector"].map(len)):
+                unit = np.stack(part["vector"].to_numpy())
+                unit = unit / np.abs(unit).max(axis=1, keepdims=True)
+                unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+                cells, places = plans[size].place(unit)
+                yield pd.DataFrame({"id": part["id"], "size": size, "unit": list(unit), "cells": list(cells.astype("int32")), "places": list(places)})
+
+    spots = settle(usable.mapInPandas(placed, "id long, size int, unit array<double>, cells array<int>, places array<float>"), "projections")
     rows = spots.select("*", F.posexplode("cells").alias("table", "cell"))
-    crowded = spots.select(F.posexplode("cells").alias("table", "cell")).groupBy("table", "cell").count()
-    crowded = crowded.where(F.col("count") > cell_rows).select("table", "cell", F.ceil(F.col("count") / cell_rows).cast("int").alias("blocks"))
+    crowded = spots.select("size", F.posexplode("cells").alias("table", "cell")).groupBy("size", "table", "cell").count()
+    crowded = crowded.where(F.col("count") > cell_rows).select("size", "table", "cell", F.ceil(F.col("count") / cell_rows).cast("int").alias("blocks"))
     # Blocks i <= j of a crowded cell meet in group (i, j); others have one block.
-    rows = rows.join(crowded, ["table", "cell"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    rows = rows.join(crowded, ["size", "table", "cell"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     low, high = F.least("own", "other"), F.greatest("own", "other")
     rows = rows.select(
-        "id", "unit", "cells", "places", "table", "cell", low.alias("low"), high.alias("high"),
+        "id", "size", "unit", "cells", "places", "table", "cell", low.alias("low"), high.alias("high"),
         (F.col("own") == low).alias("left"), (F.col("own") == high).alias("right"),
         F.element_at("places", F.col("table") + 1).alias("at"),
     )
 
     def meet(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return _meetings(p, int(key[0]), group)
+        return _meetings(plans[key[0]], int(key[1]), group)
 
-    met = settle(rows.groupBy("table", "cell", "low", "high").applyInPandas(meet, "id long, links long, root long"), "met")
+    met = settle(rows.groupBy("size", "table", "cell", "low", "high").applyInPandas(meet, "id long, links long, root long"), "met")
     return _answer(one, met.groupBy("id").agg(F.sum("links").alias("n")), connected_components(met, "id", "root"), id)
 
 
