@@ -281,8 +281,14 @@ def host_slots(pages: DataFrame, min_share: float = 0.8, least: float = 0.001) -
     return ranked.select("host", F.transform("s", lambda x: F.struct(x["path"], x["every"], x["filled"])).alias("slots"))
 
 
-def main_text(pages: DataFrame, url: str = "url", html: str = "html", result: str = "main_text") -> DataFrame:
-    """``pages`` with the article's text added as column ``result``."""
+def main_text(pages: DataFrame, url: str = "url", html: str = "html", result: str = "main_text", parts: int = 32) -> DataFrame:
+    """``pages`` with the article's text added as column ``result``.
+
+    A host's pages meet its slots in ``parts`` places, each with a copy of these,
+    so a host with very many pages is the work of many tasks.
+    """
     known = host_slots(pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).where(F.col("html").isNotNull()))
-    held = pages.select(F.struct("*").alias("page"), host_of(F.col(url)).alias("host")).join(known, "host", "left")
+    known = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    part = F.pmod(F.xxhash64(url, html), F.lit(parts)).cast("int").alias("part")
+    held = pages.select(F.struct("*").alias("page"), host_of(F.col(url)).alias("host"), part).join(known, ["host", "part"], "left")
     return held.select("page.*", slot_text(F.col(f"page.{html}"), F.col("slots")).alias(result))
