@@ -3,9 +3,9 @@
 A classifier learned from a labelled table gives every document its degree of
 membership in each domain. Nonnegative sampling rates are then fitted so that
 the expected tokens of each domain, summed over memberships, match the target
-shares: least squares by projected gradient steps, each one aggregation over
-the corpus. The steps' few numbers are all that reaches the driver; a
-document's rate follows from them and its own memberships.
+shares: of all such rates, those nearest to 1 by least squares. They follow from
+one number per domain, found by Newton steps that each take one aggregation over
+the corpus, and from a document's own memberships.
 
 A null text counts as empty and gets equal memberships. Rows keep their order
 of columns; nothing is joined by id, so repeated and null ids are harmless.
@@ -123,38 +123,54 @@ class MissedTargets(ValueError):
 def fit_rates(judged: DataFrame, model: DomainModel, shares: dict[str, float], steps: int = 50, close: float = 1e-3) -> Column:
     """The sampling rate of a row with columns ``tokens`` and ``parts``.
 
-    ``shares`` are the targets; domains without one get none. Each step moves
-    the rates down the slope of the squared miss of the domains' totals, scaled
-    by how much the domains overlap, and raises negative ones to 0. It ends when
-    no domain misses by more than ``close`` of all tokens. Targets that are still
-    missed after ``steps`` steps, or that no labelled text stands for, are an
-    error. Without any labelled text, or without tokens, all rates are 1.
+    ``shares`` are the targets; domains without one get none. The rate is 1 plus
+    the memberships weighted by a pull for each domain, or 0 where that is
+    negative. The pulls are those at which no domain misses its target by more
+    than ``close`` of all tokens. Targets that are still missed after ``steps``
+    aggregations, or that no labelled text stands for, are an error. Without any
+    labelled text, or without tokens, all rates are 1.
     """
     n = range(len(model.domains))
     part = [F.col("parts")[i] for i in n]
     wanted = np.array([shares.get(d, 0.0) for d in model.domains])
 
-    def sums(columns: list[Column]) -> np.ndarray:
-        return np.array([x or 0.0 for x in judged.agg(*[F.sum(F.col("tokens") * c) for c in columns]).first()])
+    def rate(pulls: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(1.0) + sum((F.lit(float(x)) * p for x, p in zip(pulls, part)), F.lit(0.0)))
+
+    def sums(pulls: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Half the squared rates, the domains' tokens, and how these follow the pulls."""
+        rated = judged.withColumn("rate", rate(pulls))
+        used = F.when(F.col("rate") > 0, F.col("tokens"))
+        columns = [F.col("tokens") * F.col("rate") * c for c in [F.col("rate") / 2, *part]] + [used * part[i] * part[j] for i in n for j in n]
+        found = np.array([x or 0.0 for x in rated.agg(*[F.sum(c) for c in columns]).first()])
+        return found[0], found[1 : len(n) + 1], found[len(n) + 1 :].reshape(len(n), len(n))
 
     if not model.domains:
         return F.lit(1.0)
-    overlap = sums([part[i] * part[j] for i in n for j in n]).reshape(len(n), len(n))
-    reached = overlap.sum(axis=1)
-    total = reached.sum()
+    pulls = np.zeros(len(n))
+    found = sums(pulls)
+    total = found[1].sum()
     if not total:
         return F.lit(1.0)
     if unknown := [d for d, share in shares.items() if share and d not in model.domains]:
         raise MissedTargets(f"no labelled text for {unknown}")
     wanted = total * wanted / wanted.sum()
-    rate = F.lit(1.0)
+    # The rates sought are where this cost, which curves upwards, is least.
+    best, least = pulls, np.inf
+    miss = step = np.zeros(len(n))
     for _ in range(steps):
-        if np.abs(reached - wanted).max() <= close * total:
-            return rate
-        pull = np.linalg.solve(overlap + 1e-6 * total * np.eye(len(n)), reached - wanted)
-        rate = F.greatest(F.lit(0.0), rate - sum((F.lit(float(g)) * p for g, p in zip(pull, part)), F.lit(0.0)))
-        reached = sums([rate * p for p in part])
-    raise MissedTargets(f"targets {shares} are out of reach: shares are {dict(zip(model.domains, reached / total))}")
+        squares, reached, overlap = found
+        cost = squares - pulls @ wanted
+        if cost <= least + 1e-4 * (pulls - best) @ miss:
+            best, least, miss = pulls, cost, reached - wanted
+            if np.abs(miss).max() <= close * total:
+                return rate(best)
+            step = -np.linalg.solve(overlap + 1e-6 * total * np.eye(len(n)), miss)
+        else:
+            step = step / 2
+        pulls = best + step
+        found = sums(pulls)
+    raise MissedTargets(f"targets {shares} are out of reach: shares are {dict(zip(model.domains, (miss + wanted) / total))}")
 
 
 def with_rates(
