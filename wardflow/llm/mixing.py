@@ -78,14 +78,16 @@ def choose_labels(labels: DataFrame, id: str = "doc_id", domain: str = "domain",
 def learn_domains(labelled: DataFrame, text: str = "text", domain: str = "domain", steps: int = 100) -> DomainModel:
     """Fit the classifier on all rows of ``labelled``, whose number the caller bounds."""
     usable = labelled.select(F.col(text).alias("text"), F.col(domain).cast("string").alias("domain")).dropna()
-    sample = sorted((r["domain"], r["b"]) for r in usable.select("domain", _buckets(F.col("text")).alias("b")).collect())
+    found = usable.select("domain", _buckets(F.col("text")).alias("b")).toArrow()
+    # Kept as bytes, high ones first, the buckets are small and in order.
+    sample = sorted((d.as_py(), b.values.to_numpy().astype(">i4").tobytes()) for d, b in zip(found["domain"], found["b"]))
     domains = sorted({d for d, _ in sample})
     weights = np.zeros((BUCKETS + 1, max(1, len(domains))))
     if len(domains) < 2:
         return DomainModel(domains, weights)
     truth = np.eye(len(domains))[[domains.index(d) for d, _ in sample]]
-    sizes = np.array([len(b) for _, b in sample])
-    column = np.concatenate([b for _, b in sample]).astype(np.int64)
+    sizes = np.array([len(b) // 4 for _, b in sample])
+    column = np.frombuffer(b"".join(b for _, b in sample), ">i4").astype(np.int64)
     row = np.repeat(np.arange(len(sample)), sizes)
     speed = np.full_like(weights, 1e-3)
     for _ in range(steps):
