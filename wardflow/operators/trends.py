@@ -159,21 +159,34 @@ def approx_occupancy_quantiles(with_state: DataFrame, accuracy: int = 10_000) ->
 
 
 def hospital_reporting_gaps(weekly: DataFrame) -> DataFrame:
-    """Per hospital: span of stored weeks, rows reported and 7-day steps missing."""
-    span = weekly.groupBy("hospital_pk").agg(
-        F.min("collection_week").alias("first_week"),
-        F.max("collection_week").alias("last_week"),
-        F.count(F.lit(1)).alias("n_reported"),
-    )
-    on_grid = (
-        weekly.select("hospital_pk", "collection_week")
-        .join(span.select("hospital_pk", "first_week"), "hospital_pk", "inner")
-        .filter(F.datediff("collection_week", "first_week") % 7 == 0)
-        .groupBy("hospital_pk")
-        .agg(F.count_distinct("collection_week").alias("n_on_grid"))
+    """Per hospital: span of stored weeks, rows reported and 7-day steps missing.
+
+    The distinct weeks of a hospital are bits of a number for each 64 weeks, so
+    rows shrink to a few per hospital and weekday before they are shuffled.
+    """
+    day = F.unix_date("collection_week")
+    week = F.floor(day / 7)
+    spans = weekly.where("hospital_pk is not null").groupBy(
+        "hospital_pk", F.pmod(day, F.lit(7)).alias("weekday"), F.floor(week / 64).alias("block")
+    )
+    blocks = spans.agg(
+        F.min("collection_week").alias("first"),
+        F.max("collection_week").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(week, F.lit(64)).cast("int"))).alias("weeks"),
+    )
+    weekdays = blocks.groupBy("hospital_pk", "weekday").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.sum(F.bit_count("weeks")).alias("weeks")
+    )
+    span = weekdays.groupBy("hospital_pk").agg(
+        F.min("first").alias("first_week"),
+        F.max("last").alias("last_week"),
+        F.sum("n").alias("n_reported"),
+        # Those on the weekday of the first week.
+        F.min_by("weeks", "first").alias("n_on_grid"),
     )
     steps = F.floor(F.datediff("last_week", "first_week") / 7) + 1
-    return span.join(on_grid, "hospital_pk", "inner").select(
+    return span.where("first_week is not null").select(
         "hospital_pk",
         "first_week",
         "last_week",
