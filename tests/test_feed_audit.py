@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from wardflow.operators import trends
+from pyspark.sql import functions as F
+
+from wardflow.operators import feed_audit, trends
+from wardflow.schemas import MEASURES
 
 
 def test_reporting_gaps_count_weeks_without_a_join(spark):
@@ -16,3 +19,15 @@ def test_reporting_gaps_count_weeks_without_a_join(spark):
     found = {r.hospital_pk: ((r.last_week - r.first_week).days, r.n_reported, r.n_missing) for r in gaps.collect()}
     assert found == {"a": (1400, 5, 197), "b": (0, 2, 0), "c": (17, 4, 1)}
     assert "Join" not in gaps._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_key_conflicts_compare_only_keys_that_repeat(spark):
+    week = dt.date(2022, 7, 1)
+    keys = [("a", "f1", 1.0), ("a", "f1", 1.0), ("a", "f2", None), ("b", "f1", 1.0), ("c", "f1", 1.0), (None, "f1", 1.0), (None, "f1", 2.0)]
+    lines = spark.createDataFrame([(pk, week, f, m) for pk, f, m in keys], "hospital_pk string, collection_week date, source_file string, m double")
+    lines = lines.select("hospital_pk", "collection_week", "source_file", *[F.col("m").alias(m) for m in MEASURES])
+    stored = spark.createDataFrame([("b", week), ("z", week), ("z", week), (None, week)], "hospital_pk string, collection_week date")
+    found = {(r.hospital_pk, r.n_lines, r.n_files, r.n_versions, r.stored) for r in feed_audit.feed_key_conflicts(lines, stored).collect()}
+    assert found == {("a", 3, 2, 2, False), ("b", 1, 1, 1, True), (None, 2, 1, 2, False)}
+    kept = feed_audit.maybe_repeated(lines, ["hospital_pk", "collection_week"])
+    assert sorted(str(r.hospital_pk) for r in kept.collect()) == ["None", "None", "a", "a", "a"]

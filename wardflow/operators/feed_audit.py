@@ -32,6 +32,17 @@ def flag_stored(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame
     )
 
 
+def maybe_repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows whose ``columns`` may occur more than once; rows equal in them all stay.
+
+    Only a hash of each row is counted, so a task holds little however wide the
+    rows are. Different rows of one hash stay too: callers compare the values.
+    """
+    hashed = F.xxhash64(*columns)
+    often = rows.groupBy(hashed.alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    return rows.withColumn("hash", hashed).join(often, "hash", "left_semi").drop("hash")
+
+
 def duplicate_feed_lines(feed: DataFrame) -> DataFrame:
     """Groups of lines of one file with identical raw text (source_row aside)."""
     groups = feed.groupBy("source_file", *HHS_FEED_COLUMNS).agg(
@@ -132,17 +143,22 @@ def hospital_name_changes(clean_lines: DataFrame, feed_files: DataFrame) -> Data
 
 
 def feed_key_conflicts(clean_lines: DataFrame, weekly: DataFrame) -> DataFrame:
-    """Hospital-weeks delivered more than once, or already stored."""
+    """Hospital-weeks delivered more than once, or already stored.
+
+    Stored keys are counted along with the lines, so a key that is delivered
+    once and not stored is left out before lines are compared.
+    """
     keys = ["hospital_pk", "collection_week"]
-    groups = clean_lines.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_lines"),
+    lines = clean_lines.select(*keys, "source_file", F.struct(*MEASURES).alias("version"), F.lit(False).alias("stored"))
+    stored = on_dates_of(weekly, clean_lines, keys[-1]).select(*keys, F.lit(True).alias("stored")).dropna()
+    rows = lines.unionByName(stored, allowMissingColumns=True)
+    groups = maybe_repeated(rows, keys).groupBy(*keys).agg(
+        F.count_if(~F.col("stored")).alias("n_lines"),
         F.count_distinct("source_file").alias("n_files"),
-        F.count_distinct(F.struct(*MEASURES)).alias("n_versions"),
-    )
-    flagged = flag_stored(groups, weekly, keys)
-    return flagged.filter((F.col("n_lines") > 1) | F.col("stored")).select(
-        *keys, "n_lines", "n_files", "n_versions", "stored"
+        F.count_distinct("version").alias("n_versions"),
+        F.max("stored").alias("stored"),
     )
+    return groups.filter((F.col("n_lines") > 1) | (F.col("stored") & (F.col("n_lines") > 0)))
 
 
 def quality_key_conflicts(clean_quality_lines: DataFrame, hospital_quality: DataFrame) -> DataFrame:
