@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from wardflow.operators import feed_audit, trends
-from wardflow.schemas import MEASURES
+from wardflow.schemas import HHS_FEED_COLUMNS, MEASURES
 
 
 def test_reporting_gaps_count_weeks_without_a_join(spark):
@@ -31,3 +31,13 @@ def test_key_conflicts_compare_only_keys_that_repeat(spark):
     assert found == {("a", 3, 2, 2, False), ("b", 1, 1, 1, True), (None, 2, 1, 2, False)}
     kept = feed_audit.maybe_repeated(lines, ["hospital_pk", "collection_week"])
     assert sorted(str(r.hospital_pk) for r in kept.collect()) == ["None", "None", "a", "a", "a"]
+
+
+def test_duplicate_lines_group_only_lines_that_repeat(spark):
+    texts = [("f1", 3, "12"), ("f1", 2, "12"), ("f1", 4, "12.0"), ("f2", 2, "12"), ("f1", 5, None), ("f1", 6, None)]
+    feed = spark.createDataFrame(texts, "source_file string, source_row long, x string")
+    feed = feed.select("source_file", "source_row", *[F.col("x").alias(c) for c in HHS_FEED_COLUMNS])
+    groups = feed_audit.duplicate_feed_lines(feed)
+    assert {(r.source_file, r.first_row, r.hospital_pk, r.n_copies) for r in groups.collect()} == {("f1", 2, "12", 2), ("f1", 5, None, 2)}
+    # Whole lines are grouped only after those that occur once have gone.
+    assert "LeftSemi" in groups._jdf.queryExecution().optimizedPlan().toString()

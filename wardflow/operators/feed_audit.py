@@ -45,7 +45,8 @@ def maybe_repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def duplicate_feed_lines(feed: DataFrame) -> DataFrame:
     """Groups of lines of one file with identical raw text (source_row aside)."""
-    groups = feed.groupBy("source_file", *HHS_FEED_COLUMNS).agg(
+    line = ["source_file", *HHS_FEED_COLUMNS]
+    groups = maybe_repeated(feed.select("source_row", *line), line).groupBy(*line).agg(
         F.min("source_row").alias("first_row"), F.count(F.lit(1)).alias("n_copies")
     )
     return groups.filter(F.col("n_copies") > 1).select(
