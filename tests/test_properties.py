@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.measures import fraction
 from wardflow.operators import merge as M
 from wardflow.operators import reports as R
-from wardflow.plans import corrections, feeds, loads, reports, stored
+from wardflow.plans import feeds, loads, reports, stored
 from wardflow.schemas import HHS_OWNED
 from wardflow.sources.tables import TableSet
 
@@ -83,8 +83,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def merged_hospitals(spark, tables_dir):
+    t = TableSet.at(spark, tables_dir)
+    return M.merge_hospitals(feeds.deduped_hospitals(t), t.hospital, HHS_OWNED)
+
+
 def test_plans_have_no_python_or_cartesian_steps(spark, sf_small):
-    for job in (reports.weekly_report, corrections.merge_hospitals, stored.check_values, loads.file_gate_violations):
+    for job in (reports.weekly_report, merged_hospitals, stored.check_values, loads.file_gate_violations):
         plan = _plan(job(spark, sf_small))
         for step in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert step not in plan, (job.__name__, step)
