@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from wardflow.plans import loads
 from wardflow.schemas import STORED_TABLES
+from wardflow.sources.store import StoreState
 
 
 def test_grouped_loads_equal_single_loads(spark, sf_small):
@@ -32,3 +33,22 @@ def test_retry_does_not_repeat_rejects(spark, sf_small):
     loads.load_file(store, feeds, file, "hhs", on_conflict="skip")
     after = loads.rejects(store).drop("load_id").collect()
     assert before and sorted(map(str, before)) == sorted(map(str, after))
+
+
+def test_a_backlog_is_planned_once_and_committed_file_by_file(spark, sf_small):
+    """Files that restate stored weeks, or releases in between, do not split the work."""
+    store, feeds = loads.seeded_store(spark, sf_small)
+    single, _ = loads.seeded_store(spark, sf_small)
+    files = loads.waiting_files(feeds)[:6]
+    together = loads.load_in_order(store, feeds, files)
+    assert len({r.load_id for r in together}) == 1
+    assert {feed for _, feed in files} == {"hhs", "quality"} and {r.status for r in together} == {"loaded", "refused"}
+    versions = spark.read.json(f"{store.root}/manifest", schema="state string, version int").orderBy("version").collect()
+    states = [StoreState.from_json(v["state"]) for v in versions]
+    assert [len(s.ledger) for s in states] == list(range(len(files) + 1))
+    # Every version holds the tables as that file left them.
+    for (name, feed), state in zip(files, states[1:], strict=True):
+        loads.load_file(single, feeds, name, feed, raise_on_refusal=False)
+        for table in ("hospital", "weekly_logs", "locations", "hospital_quality"):
+            a, b = store.read(state, table), single.tables().table(table)
+            assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), (name, table)
