@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from wardflow.plans import loads
 from wardflow.schemas import STORED_TABLES
 from wardflow.sources.store import StoreState
@@ -52,3 +54,20 @@ def test_a_backlog_is_planned_once_and_committed_file_by_file(spark, sf_small):
         for table in ("hospital", "weekly_logs", "locations", "hospital_quality"):
             a, b = store.read(state, table), single.tables().table(table)
             assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), (name, table)
+
+
+def test_reject_log_is_that_of_single_loads_across_both_feeds(spark, sf_small):
+    """A refused file's rejects are kept, and all files' rejects come from one write."""
+    store, feeds = loads.seeded_store(spark, sf_small)
+    # Made-up quality lines: a new ZIP without a city, in a release of its own.
+    quality = feeds.quality_feed.withColumn("city", F.lit("")).withColumn("zip_code", F.lit("00001"))
+    feeds = feeds.with_tables(quality_feed=quality)
+    files = loads.waiting_files(feeds)[:2]
+    loads.load_in_order(store, feeds, files)
+    assert len(store.state().tables["rejects"]) == 1
+    single, _ = loads.seeded_store(spark, sf_small)
+    for name, feed in files:
+        loads.load_file(single, feeds, name, feed, raise_on_refusal=False)
+    a, b = loads.rejects(store).drop("load_id"), loads.rejects(single).drop("load_id")
+    assert {r.feed for r in a.select("feed").distinct().collect()} == {"hhs", "quality"}
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
