@@ -77,6 +77,34 @@ def test_seats_follow_the_restaurant_rule():
     assert list(pitman_yor.seat(np.array([0, 1]), np.ones(2), 0.5, chance)) == [0, 1]
 
 
+def test_discount_and_strength_are_found_from_seats():
+    chance = np.random.default_rng(3)
+    customers = []
+    for _ in range(40):
+        tables = [1]
+        for seated in range(1, 1_000):
+            if chance.random() < (8 + 0.6 * len(tables)) / (8 + seated):
+                tables.append(1)
+            else:
+                sizes = np.array(tables) - 0.6
+                tables[chance.choice(len(tables), p=sizes / sizes.sum())] += 1
+        customers.append(np.array(tables))
+    dishes, level, drawn = np.concatenate(customers), pitman_yor.Level(0.2), []
+    for _ in range(300):
+        apart = np.zeros(len(dishes), np.int64)
+        pitman_yor.seat(dishes, np.zeros(len(dishes)), level.discount, chance, apart)
+        level = level.redrawn(np.full(40, 1_000), np.array([len(c) for c in customers]), apart.sum(), chance)
+        drawn.append((level.discount, level.strength))
+    discount, strength = np.mean(drawn[100:], axis=0)
+    assert discount == pytest.approx(0.6, abs=0.04) and strength == pytest.approx(8, rel=0.25)
+
+
+def test_a_fit_draws_its_discounts_and_strengths(fitted):
+    _, model = fitted
+    levels = [x for state in model.states for x in (state.level, state.parent_level)]
+    assert len({x.discount for x in levels}) == len({x.strength for x in levels}) == len(levels) == 6
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id string, text string")
     model = pitman_yor.fit(none)

@@ -11,9 +11,10 @@ there are 257 of them in a corpus of any size.
 All customers who eat one dish, a word, are seated by one task: a row holds a
 word's counts in all contexts. A Gibbs round seats the customers of every word
 anew, one after another, given the totals of all tables from the round before;
-only those totals, two numbers per restaurant, pass between rounds. Customers of
-very frequent words are seated in groups of an eighth of those already seated.
-The predictive probabilities of the last rounds are averaged.
+only those totals pass between rounds. Customers of very frequent words are
+seated in groups of an eighth of those already seated. After each round the
+discount and the strength of both levels are drawn anew, given all seats. The
+predictive probabilities of the last rounds are averaged.
 
 Words are told apart by 64-bit hashes; A-Z count as a-z. A text's tokens are its
 words, split at ASCII white space, and one end. A null text counts as empty.
@@ -36,7 +37,6 @@ from wardflow.llm.near_duplicates import Shingler, _mix
 START = 256
 CONTEXTS = START + 1
 END = np.uint64(0x2545F4914F6CDD1D)
-STRENGTH = 1.0
 # Tokens that a task counts before it passes the counts on.
 CHUNK = 4 << 20
 
@@ -79,12 +79,36 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     return pairs.groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("context", "n")).alias("places"))
 
 
+@dataclass
+class Level:
+    """The discount and the strength that the restaurants of one level share."""
+
+    discount: float
+    strength: float = 1.0
+
+    def redrawn(self, customers: np.ndarray, tables: np.ndarray, apart: float, chance: np.random.Generator) -> Level:
+        """Both numbers drawn anew, given the restaurants' seats (see ``seat`` for ``apart``).
+
+        The chance of a table after the first is strength + discount * tables, so
+        each is put down to one of the two; that split is itself a restaurant
+        without discount. Priors are even for the discount, exponential for the strength.
+        """
+        tables, customers = tables[tables > 0].astype(np.int64), customers[customers > 1]
+        by_strength = (seat(tables, np.full(len(tables), self.strength / self.discount), 0.0, chance) - 1).sum()
+        by_discount = (tables - 1).sum() - by_strength
+        spread = -np.log(chance.beta(self.strength + 1, customers - 1)).sum()
+        discount = chance.beta(1 + by_discount, 1 + apart)
+        return Level(float(np.clip(discount, 1e-6, 1 - 1e-6)), float(chance.gamma(1 + by_strength, 1 / (1 + spread))))
+
+
 @dataclass
 class Totals:
-    """Tables by context, and at the parent, after one round."""
+    """Tables by context, and at the parent, after one round, and what was drawn given them."""
 
     tables: np.ndarray
     parent: float
+    level: Level
+    parent_level: Level
 
 
 @dataclass
@@ -93,8 +117,6 @@ class Restaurants:
 
     customers: np.ndarray
     words: int
-    discount: float
-    parent_discount: float
 
     @property
     def tokens(self) -> int:
@@ -102,27 +124,35 @@ class Restaurants:
 
     def opening(self, totals: Totals) -> np.ndarray:
         """By context, how much a new table weighs, before the parent's probability."""
-        return STRENGTH + self.discount * totals.tables
+        return totals.level.strength + totals.level.discount * totals.tables
 
     def by_chance(self, totals: Totals) -> float:
         """The weight of a new table at the parent, for any one word."""
-        return (STRENGTH + self.parent_discount * totals.parent) / (self.words + 1)
+        return (totals.parent_level.strength + totals.parent_level.discount * totals.parent) / (self.words + 1)
 
     def parent_probability(self, served: np.ndarray, opened: np.ndarray, totals: Totals) -> np.ndarray:
-        return (served - self.parent_discount * opened + self.by_chance(totals)) / (STRENGTH + totals.tables.sum())
+        return (served - totals.parent_level.discount * opened + self.by_chance(totals)) / (totals.parent_level.strength + totals.tables.sum())
 
 
-def seat(customers: np.ndarray, weight: np.ndarray, discount: float, chance: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, weight: np.ndarray, discount: float, chance: np.random.Generator, apart: np.ndarray | None = None) -> np.ndarray:
     """Tables taken by each group of customers who want one dish.
 
-    ``weight`` is that of a new table against one seated customer.
+    ``weight`` is that of a new table against one seated customer. Someone who
+    joins a table does so with weight seated - discount * taken, which is
+    (seated - taken) + taken * (1 - discount); to ``apart`` are added, by group,
+    those put down to the second part, which tell about the discount.
     """
     tables = np.minimum(customers, 1).astype(np.int64)
     at = np.flatnonzero(customers > 1)
     n, w, taken, seated = customers[at], weight[at], np.ones(len(at), np.int64), np.ones(len(at), np.int64)
     while len(at):
         group = np.minimum(n - seated, np.maximum(1, seated // 8))
-        taken += chance.binomial(group, w / (w + seated - discount * taken))
+        # Those seated when half of the group is.
+        among = seated + (group - 1) / 2
+        opened = chance.binomial(group, w / (w + among - discount * taken))
+        if apart is not None:
+            apart[at] += chance.binomial(group - opened, 1 - (among - taken) / (among - discount * taken))
+        taken += opened
         seated += group
         tables[at] = taken
         left = seated < n
@@ -146,20 +176,22 @@ class Dishes:
         owner = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False))
         return cls(owner, flat.field("context").to_numpy().astype(np.int64), flat.field("n").to_numpy(), batch.column("word").to_numpy())
 
-    def seatings(self, house: Restaurants, totals: Totals, round_: int, sweeps: int = 2) -> tuple[np.ndarray, np.ndarray]:
-        """Tables by word and context, and by word at the parent, after one round.
+    def seatings(self, house: Restaurants, totals: Totals, round_: int, sweeps: int = 2) -> tuple[np.ndarray, np.ndarray, int, int]:
+        """Tables by word and context, and by word at the parent, after one round,
+        and for both levels how many joined ``apart``.
 
         The same words give the same tables, however often a round is repeated.
         """
         chance = np.random.default_rng([round_, int(self.words[0]) & 0xFFFFFFFF if len(self.words) else 0])
         tables, opened = np.ones(len(self.n), np.int64), np.ones(len(self.words), np.int64)
         for _ in range(sweeps):
+            apart, parent_apart = np.zeros(len(self.n), np.int64), np.zeros(len(self.words), np.int64)
             served = np.bincount(self.owner, tables, len(self.words))
             parent = house.parent_probability(served, opened, totals)
-            tables = seat(self.n, house.opening(totals)[self.context] * parent[self.owner], house.discount, chance)
+            tables = seat(self.n, house.opening(totals)[self.context] * parent[self.owner], totals.level.discount, chance, apart)
             served = np.bincount(self.owner, tables, len(self.words)).astype(np.int64)
-            opened = seat(served, np.full(len(served), house.by_chance(totals)), house.parent_discount, chance)
-        return tables, opened
+            opened = seat(served, np.full(len(served), house.by_chance(totals)), totals.parent_level.discount, chance, parent_apart)
+        return tables, opened, int(apart.sum()), int(parent_apart.sum())
 
 
 @dataclass
@@ -167,13 +199,15 @@ class Model:
     """A fitted model: ``words`` holds ``word, total, contexts, own, parent``.
 
     A word's probability in a context is its ``own`` there, if any, plus its
-    probabilities ``parent``, one per sample, weighted by ``shares``.
+    probabilities ``parent``, one per sample, weighted by ``shares``. ``states``
+    are the samples.
     """
 
     house: Restaurants
     words: DataFrame
     shares: np.ndarray
     unknown: np.ndarray
+    states: list[Totals]
 
 
 def fit(docs: DataFrame, text: str = "text", rounds: int = 4, samples: int = 3) -> Model:
@@ -189,26 +223,25 @@ def fit(docs: DataFrame, text: str = "text", rounds: int = 4, samples: int = 3)
     def discount(once: int, twice: int) -> float:
         return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
-    house = Restaurants(
-        customers, spread["words"], discount(sum(r["once"] for r in seen), sum(r["twice"] for r in seen)), discount(spread["once"], spread["twice"])
-    )
-    states = [Totals(tables, float(spread["words"]))]
+    house = Restaurants(customers, spread["words"])
+    level = Level(discount(sum(r["once"] for r in seen), sum(r["twice"] for r in seen)))
+    states = [Totals(tables, float(spread["words"]), level, Level(discount(spread["once"], spread["twice"])))]
     for round_ in range(rounds):
         states.append(_round(counts, house, states[-1], round_))
     kept = list(range(rounds - samples, rounds))
-    shares = np.stack([house.opening(states[r + 1]) / (STRENGTH + customers) for r in kept]) / samples
-    unknown = np.array([house.by_chance(states[r + 1]) / (STRENGTH + states[r + 1].tables.sum()) for r in kept])
+    shares = np.stack([house.opening(states[r + 1]) / (states[r + 1].level.strength + customers) for r in kept]) / samples
+    unknown = np.array([house.by_chance(states[r + 1]) / (states[r + 1].parent_level.strength + states[r + 1].tables.sum()) for r in kept])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dishes = Dishes.of(batch)
-            mean, parents = np.zeros(len(dishes.n)), []
+            own, parents = np.zeros(len(dishes.n)), []
             for r in kept:
-                found, opened = dishes.seatings(house, states[r], r)
-                mean += found / samples
+                found, opened, *_ = dishes.seatings(house, states[r], r)
+                level = states[r + 1].level
+                own += (dishes.n - level.discount * found) / (level.strength + customers[dishes.context]) / samples
                 served = np.bincount(dishes.owner, found, len(dishes.words))
                 parents.append(house.parent_probability(served, opened, states[r + 1]))
-            own = (dishes.n - house.discount * mean) / (STRENGTH + customers[dishes.context])
             ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(dishes.owner, minlength=len(dishes.words)))]), pa.int32())
             steps = pa.array(np.arange(len(dishes.words) + 1) * samples, pa.int32())
             columns = [
@@ -221,26 +254,31 @@ def fit(docs: DataFrame, text: str = "text", rounds: int = 4, samples: int = 3)
             yield pa.RecordBatch.from_arrays(columns, ["word", "total", "contexts", "own", "parent"])
 
     kind = "word long, total long, contexts array<short>, own array<float>, parent array<float>"
-    return Model(house, settle(counts.mapInArrow(predict, kind), "predictions"), shares, unknown)
+    return Model(house, settle(counts.mapInArrow(predict, kind), "predictions"), shares, unknown, [states[r + 1] for r in kept])
 
 
 def _round(counts: DataFrame, house: Restaurants, totals: Totals, round_: int) -> Totals:
-    """Seat all customers anew and add up the tables; the parent's have no context."""
+    """Seat all customers anew, add up the tables, and draw discounts and strengths given them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, parent = np.zeros(CONTEXTS), 0.0
+        sums = np.zeros(CONTEXTS + 3)
         for batch in batches:
             dishes = Dishes.of(batch)
-            found, opened = dishes.seatings(house, totals, round_)
-            tables += np.bincount(dishes.context, found, CONTEXTS)
-            parent += opened.sum()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, CONTEXTS)), pa.array([parent, *tables])], ["context", "tables"])
-
-    found = counts.mapInArrow(run, "context long, tables double").groupBy("context").agg(F.sum("tables").alias("tables")).collect()
-    by = np.zeros(CONTEXTS + 1)
-    for r in found:
-        by[r["context"] + 1] = r["tables"]
-    return Totals(by[1:], float(by[0]))
+            found, opened, *apart = dishes.seatings(house, totals, round_)
+            sums += [*np.bincount(dishes.context, found, CONTEXTS), opened.sum(), *apart]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "n"])
+
+    by = np.zeros(CONTEXTS + 3)
+    for r in counts.mapInArrow(run, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        by[r["place"]] = r["n"]
+    tables, (parent, apart, parent_apart) = by[:CONTEXTS], by[CONTEXTS:]
+    chance = np.random.default_rng(round_)
+    return Totals(
+        tables,
+        float(parent),
+        totals.level.redrawn(house.customers, tables, apart, chance),
+        totals.parent_level.redrawn(tables.sum(keepdims=True), np.array([parent]), parent_apart, chance),
+    )
 
 
 def score(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text", frequent: int = 20_000) -> DataFrame:
