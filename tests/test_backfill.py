@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from wardflow.plans import loads
 from wardflow.schemas import STORED_TABLES
 from wardflow.sources.store import StoreState
+from wardflow.sources.tables import TableSet
 
 
 def test_grouped_loads_equal_single_loads(spark, sf_small):
@@ -71,3 +72,11 @@ def test_reject_log_is_that_of_single_loads_across_both_feeds(spark, sf_small):
     a, b = loads.rejects(store).drop("load_id"), loads.rejects(single).drop("load_id")
     assert {r.feed for r in a.select("feed").distinct().collect()} == {"hhs", "quality"}
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_cleaning_is_shared_out_even_if_a_feed_is_one_file(spark, sf_small):
+    feeds = TableSet.at(spark, sf_small)
+    one_part = feeds.with_tables(capacity_feed=feeds.capacity_feed.coalesce(1), quality_feed=feeds.quality_feed.coalesce(1))
+    names = {feed: name for name, feed in loads.waiting_files(feeds)}
+    for lines in (loads.capacity_lines(one_part, names["hhs"]), loads.quality_lines(one_part, names["quality"])):
+        assert lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
