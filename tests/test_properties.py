@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from wardflow.functions.measures import fraction
 from wardflow.operators import merge as M
 from wardflow.operators import reports as R
+from wardflow.operators.clean import clean_hhs
 from wardflow.plans import feeds, loads, reports, stored
-from wardflow.schemas import HHS_OWNED
+from wardflow.schemas import HHS_FEED_COLUMNS, HHS_OWNED
 from wardflow.sources.tables import TableSet
 
 
@@ -95,6 +97,15 @@ def test_plans_have_no_python_or_cartesian_steps(spark, sf_small):
             assert step not in plan, (job.__name__, step)
 
 
+def test_cleaning_runs_in_methods_that_the_jvm_compiles(spark, capsys):
+    text = [F.col("id").cast("string").alias(c) for c in HHS_FEED_COLUMNS]
+    lines = clean_hhs(spark.range(1).select(F.lit("a.csv").alias("source_file"), F.col("id").alias("source_row"), *text))
+    lines.explain("codegen")
+    longest = max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+    in_one_method = "WholeStageCodegen" in lines._jdf.queryExecution().executedPlan().execute().scope().get().name()
+    assert longest <= 8000 or not in_one_method
+
+
 def test_week_filter_reaches_the_scan(spark, sf_small):
     plan = _plan(reports.beds_by_emergency_services(spark, sf_small))
     assert "PushedFilters: [IsNotNull(collection_week), EqualTo(collection_week" in plan
